@@ -158,15 +158,20 @@ def card_line_text(
     return strip_ws(F.concat(*parts))
 
 
-def hotel_line_text(reference: Column, parts: Sequence[tuple[str, Column]]) -> Column:
+def hotel_line_text(reference: Column, parts: Sequence[tuple]) -> Column:
     """``{reference} POS {position} {name} {service}`` with ``nan`` for gaps.
 
-    ``parts`` lists the (separator, column) pairs of the parts the feed has;
-    a part whose column no file of the feed carries is simply not passed.
+    ``parts`` lists (separator, column) or (separator, column, present)
+    tuples; a part is left out where ``present`` is false, that is where no
+    file of the feed carries its header.
     """
     pieces = [or_text(reference, NULL_TEXT)]
-    for sep, col in parts:
-        pieces += [F.lit(sep), or_text(col, NULL_TEXT)]
+    for part in parts:
+        sep, col = part[0], part[1]
+        piece = F.concat(F.lit(sep), or_text(col, NULL_TEXT))
+        if len(part) > 2:
+            piece = F.when(part[2], piece).otherwise(F.lit(""))
+        pieces.append(piece)
     return F.concat(*pieces)
 
 

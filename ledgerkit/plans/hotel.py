@@ -63,6 +63,13 @@ FALLBACK_PAIRS = (
 AMOUNT_STYLE = {"hotel_invoice": "comma", "hotel_expense": "grouped"}
 
 
+# Optional raw headers whose presence changes how lines are booked.
+OPTIONAL_HEADERS = (
+    "Positionsnummer", "Name", "Leistungsbeschreibung1", "Projektnummer",
+    "Netto(AbrW)", "Netto(VerkW)", "MwSt(AbrW)", "MwSt(VerkW)", "Brutto(AW)", "Brutto(VW)",
+)
+
+
 def load_hotel(lines: DataFrame, files: DataFrame, feed: str, *, scope: Sequence[str] = (),
                chunk_lines: int = CHUNK_LINES, columns: Sequence[str] | None = None,
                check_required: bool = True) -> FeedLines:
@@ -70,17 +77,17 @@ def load_hotel(lines: DataFrame, files: DataFrame, feed: str, *, scope: Sequence
     if columns is None:
         columns = INVOICE_CELLS if feed == "hotel_invoice" else EXPENSE_CELLS
     return feed_lines(lines, files, feed, columns, scope=scope, chunk_lines=chunk_lines,
-                      check_required=check_required)
+                      check_required=check_required, flags=OPTIONAL_HEADERS)
 
 
 def description_parts(feed: FeedLines, values: dict[str, Column] | None = None):
-    """(separator, column) pairs for the description parts the feed's files carry."""
+    """(separator, column, present) triples for the description parts.
+
+    ``present`` is a boolean column (a constant unless presence varies by
+    scope): a part is printed only when some file of the feed lists it.
+    """
     values = values or {}
-    return [
-        (sep, values.get(col, F.col(col)))
-        for sep, col, raw in DESCRIPTION_PARTS
-        if feed.has(raw)
-    ]
+    return [(sep, values.get(col, F.col(col)), feed.flag(raw)) for sep, col, raw in DESCRIPTION_PARTS]
 
 
 def with_amounts(feed: FeedLines) -> DataFrame:
@@ -96,8 +103,8 @@ def with_amounts(feed: FeedLines) -> DataFrame:
         cols[bc] = parse_amount(F.col(bc), style)
     if feed.feed == "hotel_expense":
         for bc, sc, raw_bc, raw_sc in FALLBACK_PAIRS:
-            if feed.has(raw_bc) and feed.has(raw_sc):
-                cols[bc] = F.coalesce(cols[bc], parse_amount(F.col(sc), style))
+            both = feed.flag(raw_bc) & feed.flag(raw_sc)
+            cols[bc] = F.coalesce(cols[bc], F.when(both, parse_amount(F.col(sc), style)))
     return df.withColumns(cols)
 
 
@@ -116,7 +123,7 @@ def hotel_details(feed: FeedLines, amounts: DataFrame | None = None) -> DataFram
     """Expense leg: one coded line per distinct hotel line."""
     df = amounts if amounts is not None else with_amounts(feed)
     ref = reference(feed)
-    raw_project = F.col("project_number") if feed.has("Projektnummer") else F.lit(None).cast("string")
+    raw_project = F.when(feed.flag("Projektnummer"), F.col("project_number"))
     date = date_column(feed)
     net = F.col("net_bc").cast(TOTAL_TYPE)
     out = df.select(
@@ -166,7 +173,7 @@ def invoice_totals(feed: FeedLines, amounts: DataFrame | None = None) -> DataFra
         aggs += [first_non_null(F.col(c), order).alias(c) for c in EXPENSE_FIRST_FIELDS]
     return (
         df.where(F.col("invoice_number").isNotNull())
-        .groupBy(*feed.scope, "invoice_number")
+        .groupBy(*feed.scope, *feed.flag_columns, "invoice_number")
         .agg(*aggs)
     )
 

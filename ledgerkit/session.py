@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may stage in a fresh local folder.
+        path = tempfile.mkdtemp(prefix="run-")
+        logging.getLogger("ledgerkit").warning("spark.checkpoint.dir unset; using %s", path)
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -42,3 +52,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Steps that run Python on executors (file parsing, workbook writing)
+    need the package there. It is zipped from its installed location and
+    distributed with ``addPyFile``; clusters that install it on every node
+    lose nothing by this.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerkit_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="ledgerkit-pkg-"), "ledgerkit.zip")
+    with zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    sc._ledgerkit_shipped = True

@@ -41,17 +41,37 @@ class FeedLines:
 
     ``lines`` holds ``file_id``, ``line_no``, ``upload_seq``, ``_chunk``, any
     scope columns and the requested cell columns. ``present`` is the set of
-    raw header names listed by at least one file of the feed.
+    raw header names listed by at least one file of the feed. With a scope
+    (for example one upload day per batch), presence is decided per scope
+    value and carried as boolean ``_has_*`` columns named in ``flags``.
     """
 
     feed: str
     lines: DataFrame
     present: frozenset
     scope: tuple
+    flags: tuple = ()
 
     def has(self, raw_header: str) -> bool:
         return raw_header in self.present
 
+    @property
+    def flag_columns(self) -> list[str]:
+        """Names of the per-scope presence columns (empty without a scope)."""
+        return [flag_column(h, self.flags) for h in self.flags] if self.scope else []
+
+    def flag(self, raw_header: str) -> Column:
+        """Whether the files in scope list ``raw_header``, as a column."""
+        if not self.scope:
+            return F.lit(raw_header in self.present)
+        if raw_header not in self.flags:
+            raise KeyError(f"no presence flag for {raw_header!r}")
+        return F.col(flag_column(raw_header, self.flags))
+
+
+def flag_column(raw_header: str, flags) -> str:
+    return f"_has_{list(flags).index(raw_header)}"
+
 
 def feed_headers(files: DataFrame, feed: str) -> frozenset:
     """Raw header names listed by any file of the feed (a small vocabulary)."""
@@ -72,7 +92,25 @@ def require_headers(feed: str, present: Iterable[str]) -> None:
         raise ValueError(f"{feed} files lack required columns: {', '.join(missing)}")
 
 
-def file_register(files: DataFrame, feed: str, scope: Sequence[str] = ()) -> DataFrame:
+def require_headers_per_scope(files: DataFrame, feed: str, scope: Sequence[str]) -> None:
+    """Fail when, within some scope value, a required header appears in no file."""
+    register = file_register(files, feed, scope, with_header=True)
+    names = register.select(*scope, F.explode("header").alias("h")).distinct()
+    per_scope = names.groupBy(*scope).agg(F.collect_list("h").alias("names"))
+    required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS[feed]])
+    bad = (
+        per_scope.select(*scope, F.array_except(required, F.col("names")).alias("missing"))
+        .where(F.size("missing") > 0)
+        .limit(5)
+        .collect()
+    )
+    if bad:
+        detail = "; ".join(f"{[r[s] for s in scope]}: {', '.join(r['missing'])}" for r in bad)
+        raise ValueError(f"{feed} files lack required columns ({detail})")
+
+
+def file_register(files: DataFrame, feed: str, scope: Sequence[str] = (),
+                  with_header: bool = False) -> DataFrame:
     """``file_id``, ``upload_seq`` and scope columns of a feed's files."""
     cols = [F.col("file_id"), F.col("upload_seq")]
     for s in scope:
@@ -80,9 +118,19 @@ def file_register(files: DataFrame, feed: str, scope: Sequence[str] = ()) -> Dat
             cols.append(upload_day(F.col("uploaded_at")).alias("upload_day"))
         else:
             cols.append(F.col(s))
+    if with_header:
+        cols.append(F.col("header"))
     return files.where(F.col("feed") == feed).select(*cols)
 
 
+def _scoped_flags(files: DataFrame, feed: str, scope: Sequence[str], flags) -> DataFrame:
+    """Per scope value: one boolean per flagged header, true if any file lists it."""
+    register = file_register(files, feed, scope, with_header=True)
+    return register.groupBy(*scope).agg(*[
+        F.max(F.array_contains("header", h)).alias(flag_column(h, flags)) for h in flags
+    ])
+
+
 def feed_lines(
     lines: DataFrame,
     files: DataFrame,
@@ -93,6 +141,7 @@ def feed_lines(
     chunk_lines: int = CHUNK_LINES,
     check_required: bool = True,
     present: frozenset | None = None,
+    flags: Sequence[str] = (),
 ) -> FeedLines:
     """Distinct lines of ``feed`` with their upload order.
 
@@ -104,21 +153,28 @@ def feed_lines(
     if present is None:
         present = feed_headers(files, feed)
     if check_required:
-        require_headers(feed, present)
+        if scope:
+            require_headers_per_scope(files, feed, scope)
+        else:
+            require_headers(feed, present)
     known = set(LINE_COLUMNS[feed].values())
     unknown = [c for c in columns if c not in known]
     if unknown:
         raise ValueError(f"{feed} lines have no columns {unknown}")
-    register = broadcast_if_small(file_register(files, feed, scope))
+    register = file_register(files, feed, scope)
+    flags = tuple(flags) if scope else ()
+    if flags:
+        register = register.join(_scoped_flags(files, feed, scope, flags), list(scope))
+    register = broadcast_if_small(register)
     cells = [null_if_token(F.col(c)).alias(c) for c in columns]
     out = (
         lines.select("file_id", "line_no", *cells)
         .join(register, "file_id")
-        .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint"))
+        .withColumn("_chunk", F.expr(f"line_no div {int(chunk_lines)}"))
         .repartition("file_id", "_chunk")
         .distinct()
     )
-    return FeedLines(feed, out, frozenset(present), tuple(scope))
+    return FeedLines(feed, out, frozenset(present), tuple(scope), flags)
 
 
 def load_feed(
