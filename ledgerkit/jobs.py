@@ -26,6 +26,7 @@ from .sinks.workbook import SHEET_ROW_LIMIT, export_workbooks, local_path
 from .sources.headers import CARD_HEADER_RENAMES, LINE_TABLES, TRANSLATION_MAPS
 from .sources.tables import read_table
 from .sources.uploads import header_frame, incomplete_files
+from .streaming.journals import run_until_caught_up
 
 FEEDS = ("card", "hotel_invoice", "hotel_expense")
 
@@ -390,12 +391,14 @@ def journal_balance_check(spark, base_dir):
 # ---------------------------------------------------------------- delivery order
 
 
-ORDER = [F.col(c) for c in ORDER_COLUMNS]
+def _order():
+    """Delivery order: payables, then tax lines (by raw invoice), then details."""
+    return [F.col(c) for c in ORDER_COLUMNS]
 
 
 def journal_order(spark, base_dir):
     """Card journal numbered in delivery order (payables, tax lines, details)."""
-    numbered = with_positions(_journal(spark, base_dir, "card"), ORDER)
+    numbered = with_positions(_journal(spark, base_dir, "card"), _order())
     return visible(numbered).select("position", *[c for c in visible(numbered).columns if c != "position"])
 
 
@@ -404,15 +407,15 @@ def _positioned(df):
 
 
 def journal_head(spark, base_dir):
-    return _positioned(head(_journal(spark, base_dir, "card"), ORDER, 10))
+    return _positioned(head(_journal(spark, base_dir, "card"), _order(), 10))
 
 
 def journal_tail(spark, base_dir):
-    return _positioned(tail(_journal(spark, base_dir, "card"), ORDER, 5))
+    return _positioned(tail(_journal(spark, base_dir, "card"), _order(), 5))
 
 
 def journal_slice(spark, base_dir, start: int = 2, stop: int = 7):
-    return _positioned(slice_rows(_journal(spark, base_dir, "card"), ORDER, start, stop))
+    return _positioned(slice_rows(_journal(spark, base_dir, "card"), _order(), start, stop))
 
 
 # ---------------------------------------------------------------- uploads
@@ -470,7 +473,7 @@ def journal_export(spark, base_dir, rows_per_book: int = SHEET_ROW_LIMIT - 1):
     rows = []
     for feed in FEEDS:
         folder = f"{root}/{feed}"
-        export_workbooks(_journal(spark, base_dir, feed), folder, files_plan.SHEETS[feed], ORDER,
+        export_workbooks(_journal(spark, base_dir, feed), folder, files_plan.SHEETS[feed], _order(),
                          rows_per_book=rows_per_book)
         for path in sorted(glob.glob(os.path.join(folder, "*.xlsx"))):
             rows.append((feed, files_plan.SHEETS[feed], path, os.path.getsize(path)))
@@ -502,3 +505,23 @@ def daily_hotel_invoice_journals(spark: SparkSession, base_dir: str) -> DataFram
 def daily_hotel_expense_journals(spark: SparkSession, base_dir: str) -> DataFrame:
     return _daily(spark, base_dir, feed="hotel_expense")
 
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream(spark, base_dir, feed):
+    """Run the feed's journal stream over the tables until caught up."""
+    state = scratch_path(spark, f"{feed}_journal_stream")
+    return run_until_caught_up(spark, base_dir, feed, state)
+
+
+def card_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream(spark, base_dir, "card")
+
+
+def hotel_invoice_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream(spark, base_dir, "hotel_invoice")
+
+
+def hotel_expense_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream(spark, base_dir, "hotel_expense")

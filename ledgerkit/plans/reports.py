@@ -31,7 +31,10 @@ from . import hotel as hotel_plan
 from .card import with_activity
 
 FEEDS = ("card", "hotel_invoice", "hotel_expense")
-ZERO = F.lit(0).cast(TOTAL_TYPE)
+
+
+def _zero():
+    return F.lit(0).cast(TOTAL_TYPE)
 
 
 def _order() -> Column:
@@ -183,7 +186,7 @@ def repeated_items(feed: FeedLines) -> DataFrame:
     return _card_items(feed).where(F.col("lines") >= 2).select(
         "invoice_no", "item_no", "lines",
         F.col("first.gross").cast(TOTAL_TYPE).alias("counted_gross"),
-        F.coalesce(F.col("all_gross"), ZERO).cast(TOTAL_TYPE).alias("all_gross"),
+        F.coalesce(F.col("all_gross"), _zero()).cast(TOTAL_TYPE).alias("all_gross"),
     )
 
 
@@ -192,7 +195,7 @@ def collective_invoice_profile(feed: FeedLines) -> DataFrame:
     per_invoice = _card_items(feed).groupBy("invoice_no").agg(
         F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("items"),
-        F.bround(F.coalesce(F.sum("first.gross"), ZERO), 2).cast(TOTAL_TYPE).alias("gross"),
+        F.bround(F.coalesce(F.sum("first.gross"), _zero()), 2).cast(TOTAL_TYPE).alias("gross"),
     )
     files = (
         feed.lines.where(F.col("invoice_no").isNotNull())
@@ -226,7 +229,7 @@ def payables_report(feed: FeedLines) -> DataFrame:
     per_invoice = items.groupBy("invoice_no").agg(*aggs)
     return per_invoice.select(
         "invoice_no", "invoice_date", "cardholder", "place",
-        (-F.bround(F.coalesce(F.col("_gross"), ZERO), 2)).cast(TOTAL_TYPE).alias("gross_amount"),
+        (-F.bround(F.coalesce(F.col("_gross"), _zero()), 2)).cast(TOTAL_TYPE).alias("gross_amount"),
         "account_no", "merchant", "sales_date",
         F.lit(PAYABLE_POSTING).alias("posting_type"),
         F.lit("1300").alias("account_code"),
@@ -236,7 +239,7 @@ def payables_report(feed: FeedLines) -> DataFrame:
 
 def payables_total(report: DataFrame) -> DataFrame:
     return report.agg(
-        F.coalesce(F.sum("gross_amount"), ZERO).cast(TOTAL_TYPE).alias("total_amount"),
+        F.coalesce(F.sum("gross_amount"), _zero()).cast(TOTAL_TYPE).alias("total_amount"),
         F.count(F.lit(1)).alias("invoice_count"),
     )
 
@@ -258,7 +261,7 @@ def tax_report(feed: FeedLines) -> DataFrame:
     )
     return per_invoice.select(
         "invoice_no", "invoice_date", "place",
-        F.coalesce(F.col("_tax"), ZERO).cast(TOTAL_TYPE).alias("tax"),
+        F.coalesce(F.col("_tax"), _zero()).cast(TOTAL_TYPE).alias("tax"),
         "sales_date",
         F.lit(LEDGER_POSTING).alias("posting_type"),
         F.lit("1910").alias("account_code"),
@@ -328,7 +331,7 @@ def detail_rows(journals: dict[str, DataFrame]) -> DataFrame:
 
 def cost_centre_totals(journals: dict[str, DataFrame]) -> DataFrame:
     return detail_rows(journals).groupBy("feed", "cost_centre", "account_code").agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(TOTAL_TYPE).alias("amount"),
+        F.coalesce(F.sum("amount"), _zero()).cast(TOTAL_TYPE).alias("amount"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("amount").isNull()).alias("unreadable"),
     )
@@ -339,7 +342,7 @@ def tax_code_totals(journals: dict[str, DataFrame]) -> DataFrame:
         detail_rows(journals)
         .withColumn("month", F.trunc("invoice_date", "month"))
         .groupBy("feed", "tax_code", "month")
-        .agg(F.coalesce(F.sum("amount"), ZERO).cast(TOTAL_TYPE).alias("net_amount"),
+        .agg(F.coalesce(F.sum("amount"), _zero()).cast(TOTAL_TYPE).alias("net_amount"),
              F.count(F.lit(1)).alias("entries"))
     )
 
@@ -348,7 +351,7 @@ def trial_balance(ledger: DataFrame) -> DataFrame:
     return (
         ledger.withColumn("month", F.trunc("posting_date", "month"))
         .groupBy("feed", "account_code", "posting_type", "tax_code", "month")
-        .agg(F.coalesce(F.sum("amount"), ZERO).cast(TOTAL_TYPE).alias("amount"),
+        .agg(F.coalesce(F.sum("amount"), _zero()).cast(TOTAL_TYPE).alias("amount"),
              F.count(F.lit(1)).alias("entries"))
     )
 
@@ -361,9 +364,9 @@ def _card_balance(feed: FeedLines) -> DataFrame:
         .agg(F.sum(parse_comma_amount(F.col("net_amount_sc"))).alias("net"))
     )
     balance = (
-        -F.bround(F.coalesce(F.col("gross"), ZERO), 2)
-        + F.coalesce(F.col("tax"), ZERO)
-        + F.coalesce(F.col("net"), ZERO)
+        -F.bround(F.coalesce(F.col("gross"), _zero()), 2)
+        + F.coalesce(F.col("tax"), _zero())
+        + F.coalesce(F.col("net"), _zero())
     )
     return totals.join(net, "invoice_no").select(
         F.lit("card").alias("feed"), F.col("invoice_no").alias("invoice_number"),
@@ -377,8 +380,8 @@ def _hotel_balance(feed: FeedLines) -> DataFrame:
         F.sum("gross_bc").alias("gross"), F.sum("vat_bc").alias("vat"), F.sum("net_bc").alias("net")
     )
     balance = (
-        -F.coalesce(F.col("gross"), ZERO) + F.coalesce(F.col("vat"), ZERO)
-        + F.coalesce(F.col("net"), ZERO)
+        -F.coalesce(F.col("gross"), _zero()) + F.coalesce(F.col("vat"), _zero())
+        + F.coalesce(F.col("net"), _zero())
     )
     return sums.select(F.lit(feed.feed).alias("feed"), "invoice_number",
                        balance.cast(TOTAL_TYPE).alias("imbalance"))
@@ -409,7 +412,7 @@ def lines_without_invoice(line_tables: dict[str, DataFrame], files: DataFrame) -
         df = distinct_lines(line_tables[feed], cols).where(F.col(key).isNull())
         part = df.agg(
             F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum(amount), ZERO).cast(TOTAL_TYPE).alias("net_amount"),
+            F.coalesce(F.sum(amount), _zero()).cast(TOTAL_TYPE).alias("net_amount"),
         ).select(F.lit(feed).alias("feed"), "lines", "net_amount")
         out = part if out is None else out.unionByName(part)
     return out
