@@ -166,13 +166,17 @@ def feed_lines(
     if flags:
         register = register.join(_scoped_flags(files, feed, scope, flags), list(scope))
     register = broadcast_if_small(register)
+    # Copies of a line are identical, so de-duplicating the raw cells is
+    # exact; cleaning and the (broadcast) register join run after the
+    # shuffle, in parallel, and keep its partitioning.
     cells = [null_if_token(F.col(c)).alias(c) for c in columns]
     out = (
-        lines.select("file_id", "line_no", *cells)
-        .join(register, "file_id")
+        lines.select("file_id", "line_no", *columns)
         .withColumn("_chunk", F.expr(f"line_no div {int(chunk_lines)}"))
         .repartition("file_id", "_chunk")
         .distinct()
+        .join(register, "file_id")
+        .select("file_id", "line_no", "_chunk", *[c for c in register.columns if c != "file_id"], *cells)
     )
     return FeedLines(feed, out, frozenset(present), tuple(scope), flags)
 
