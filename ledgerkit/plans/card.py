@@ -123,38 +123,46 @@ def card_details(feed: FeedLines, profile: CardProfile = STANDARD) -> DataFrame:
 
 
 def invoice_totals(feed: FeedLines) -> DataFrame:
-    """Per raw invoice: counted gross, tax and the two chosen raw dates.
+    """Per raw invoice: counted gross, tax, net and the two chosen raw dates.
 
     Level one groups by (invoice, item) and keeps the item's first line
     (gross and date) plus the item's tax and first dated line; level two
     folds items into invoices. ``min`` over (upload_seq, line_no, ...)
     structs picks first lines without sorting the input.
+
+    Lines without an invoice number are dropped only after aggregating, by a
+    test on an aggregate: a filter on the raw column would be pushed below
+    the shared line shuffle and force a second shuffle of all lines.
     """
     scope = list(feed.scope)
     seq, line = F.col("upload_seq"), F.col("line_no")
     date = F.col("invoice_date")
     items = (
-        feed.lines.where(F.col("invoice_no").isNotNull())
-        .select(
+        feed.lines.select(
             *scope, "invoice_no", "item_no",
             parse_comma_amount(F.col("gross_amount")).alias("gross"),
             parse_comma_amount(F.col("tax_sc")).alias("tax"),
+            parse_comma_amount(F.col("net_amount_sc")).alias("net"),
             seq.alias("seq"), line.alias("line"), date.alias("date"),
         )
         .groupBy(*scope, "invoice_no", "item_no")
         .agg(
             F.min(F.struct("seq", "line", "gross", "date")).alias("first"),
             F.sum("tax").alias("tax"),
+            F.sum("net").alias("net"),
             F.min(F.when(F.col("date").isNotNull(), F.struct("seq", "line", "date"))).alias("dated"),
         )
     )
     first = F.col("first")
-    return items.groupBy(*scope, "invoice_no").agg(
+    totals = items.groupBy(*scope, "invoice_no").agg(
         F.sum(first.getField("gross")).alias("gross"),
         F.min(F.when(first.getField("date").isNotNull(), first)).getField("date").alias("payable_date"),
         F.sum("tax").alias("tax"),
+        F.sum("net").alias("net"),
         F.min("dated").getField("date").alias("tax_date"),
+        F.count("invoice_no").alias("_numbered"),
     )
+    return totals.where(F.col("_numbered") > 0).drop("_numbered")
 
 
 def card_header_legs(feed: FeedLines, profile: CardProfile = STANDARD,

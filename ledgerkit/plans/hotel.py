@@ -171,11 +171,12 @@ def invoice_totals(feed: FeedLines, amounts: DataFrame | None = None) -> DataFra
     ]
     if feed.feed == "hotel_expense":
         aggs += [first_non_null(F.col(c), order).alias(c) for c in EXPENSE_FIRST_FIELDS]
-    return (
-        df.where(F.col("invoice_number").isNotNull())
-        .groupBy(*feed.scope, *feed.flag_columns, "invoice_number")
-        .agg(*aggs)
+    # Lines without an invoice number leave by a test on an aggregate, which
+    # Catalyst cannot push below the line shuffle the detail leg shares.
+    totals = df.groupBy(*feed.scope, *feed.flag_columns, "invoice_number").agg(
+        *aggs, F.count("invoice_number").alias("_numbered")
     )
+    return totals.where(F.col("_numbered") > 0).drop("_numbered")
 
 
 def hotel_header_legs(feed: FeedLines, amounts: DataFrame | None = None,

@@ -358,17 +358,12 @@ def trial_balance(ledger: DataFrame) -> DataFrame:
 
 def _card_balance(feed: FeedLines) -> DataFrame:
     totals = card_plan.invoice_totals(feed)
-    net = (
-        feed.lines.where(F.col("invoice_no").isNotNull())
-        .groupBy("invoice_no")
-        .agg(F.sum(parse_comma_amount(F.col("net_amount_sc"))).alias("net"))
-    )
     balance = (
         -F.bround(F.coalesce(F.col("gross"), _zero()), 2)
         + F.coalesce(F.col("tax"), _zero())
         + F.coalesce(F.col("net"), _zero())
     )
-    return totals.join(net, "invoice_no").select(
+    return totals.select(
         F.lit("card").alias("feed"), F.col("invoice_no").alias("invoice_number"),
         balance.cast(TOTAL_TYPE).alias("imbalance"),
     )

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cells import null_if_token
-from ..session import broadcast_if_small
 from .headers import LINE_COLUMNS, LINE_TABLES, REQUIRED_HEADERS
 
 # Lines per carry-forward chunk: a file is split into chunks of this many
@@ -165,7 +164,9 @@ def feed_lines(
     flags = tuple(flags) if scope else ()
     if flags:
         register = register.join(_scoped_flags(files, feed, scope, flags), list(scope))
-    register = broadcast_if_small(register)
+    # The register has one row per file; Spark broadcasts it when its
+    # estimated size is below the broadcast threshold (and adaptive execution
+    # re-checks the measured size), otherwise it joins by shuffle.
     # Copies of a line are identical, so de-duplicating the raw cells is
     # exact; cleaning and the (broadcast) register join run after the
     # shuffle, in parallel, and keep its partitioning.
