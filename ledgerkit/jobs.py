@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .operators.legs import ORDER_COLUMNS, PAYABLE_LEG, TAX_LEG, visible
 from .operators.positions import head, slice_rows, tail, with_positions
+from .plans import audits
 from .plans import card as card_plan
 from .plans import files as files_plan
 from .plans import hotel as hotel_plan
@@ -525,3 +526,21 @@ def hotel_invoice_journal_stream(spark: SparkSession, base_dir: str) -> DataFram
 
 def hotel_expense_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stream(spark, base_dir, "hotel_expense")
+
+
+# ---------------------------------------------------------------- audits
+
+
+def vat_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card lines whose tax is not net times VAT rate to the cent."""
+    return audits.vat_consistency(_t(spark, base_dir, "card_lines"))
+
+
+def foreign_currency_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense lines whose billing and sales-currency amounts differ."""
+    return audits.foreign_currency_receipts(_t(spark, base_dir, "hotel_expense_lines"))
+
+
+def stale_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card lines dated more than 90 days before their upload day, or after it."""
+    return audits.stale_invoice_dates(_t(spark, base_dir, "card_lines"), _t(spark, base_dir, "feed_files"))
