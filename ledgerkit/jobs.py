@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.legs import ORDER_COLUMNS, PAYABLE_LEG, TAX_LEG, visible
-from .operators.positions import head, slice_rows, tail, with_positions
+from .operators.positions import head, slice_rows, tail
 from .plans import audits
 from .plans import card as card_plan
 from .plans import files as files_plan
@@ -399,8 +399,8 @@ def _order():
 
 def journal_order(spark, base_dir):
     """Card journal numbered in delivery order (payables, tax lines, details)."""
-    numbered = with_positions(_journal(spark, base_dir, "card"), _order())
-    return visible(numbered).select("position", *[c for c in visible(numbered).columns if c != "position"])
+    numbered = card_plan.card_journal_in_order(_card(spark, base_dir))
+    return _positioned(numbered)
 
 
 def _positioned(df):

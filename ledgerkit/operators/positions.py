@@ -45,6 +45,30 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     )
 
 
+def chunk_positions(df: DataFrame, name: str, *, chunk: Sequence[str] = ("file_id", "_chunk"),
+                    chunk_order: Sequence[str] = ("upload_seq", "_chunk"), row_order: str = "line_no",
+                    scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: 1-based position in the order (scope, chunk order, row order).
+
+    Rows are numbered inside their chunk with a window on the chunk's own
+    partitioning (no new shuffle when the frame is already partitioned by
+    chunk), and a table with one row per chunk supplies how many rows come
+    before each chunk. Nothing is sorted globally.
+    """
+    chunk, scope = list(chunk), list(scope)
+    inside = Window.partitionBy(*scope, *chunk).orderBy(row_order)
+    numbered = df.withColumn("_in_chunk", F.row_number().over(inside))
+    order_cols = [c for c in chunk_order if c not in chunk]
+    counts = df.groupBy(*scope, *chunk, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*scope).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (
+        numbered.join(offsets, chunk)
+        .withColumn(name, (F.col("_before") + F.col("_in_chunk")).cast("bigint"))
+        .drop("_before", "_in_chunk")
+    )
+
+
 def head(df: DataFrame, order: Sequence[Column], n: int, name: str = "position") -> DataFrame:
     """First ``n`` rows in ``order`` with positions 1..n."""
     return slice_rows(df, order, 0, n, name)

@@ -44,6 +44,8 @@ from ..functions.numbers import (
     strict_whole_number,
 )
 from ..operators.carry import carry_forward
+from ..operators.positions import chunk_positions, with_positions
+from ..session import checkpoint_dir
 from ..operators.legs import DETAIL_LEG, PAYABLE_LEG, TAX_LEG, conform, stack_legs
 from ..sources.tables import CHUNK_LINES, FeedLines, feed_lines
 
@@ -91,9 +93,15 @@ def printed_invoice(raw, profile: CardProfile):
     return compact_invoice(raw) if profile.compact_invoice else raw
 
 
-def card_details(feed: FeedLines, profile: CardProfile = STANDARD) -> DataFrame:
-    """Expense leg: one coded line per distinct card line."""
+def card_details(feed: FeedLines, profile: CardProfile = STANDARD, *,
+                 numbered: bool = False) -> DataFrame:
+    """Expense leg: one coded line per distinct card line.
+
+    ``numbered`` adds ``_pos``, each line's 1-based position in upload order.
+    """
     df = with_activity(feed.lines, feed.scope)
+    if numbered:
+        df = chunk_positions(df, "_pos", scope=feed.scope)
     project = card_project(F.col("project_no"), profile.loose_no)
     invoice = printed_invoice(F.col("invoice_no"), profile)
     amount = parse_comma_amount(F.col("net_amount_sc")).cast(TOTAL_TYPE)
@@ -118,8 +126,9 @@ def card_details(feed: FeedLines, profile: CardProfile = STANDARD) -> DataFrame:
         F.lit(DETAIL_LEG).alias("_leg"),
         F.col("upload_seq").alias("_seq"),
         F.col("line_no").alias("_line"),
+        *([F.col("_pos")] if numbered else []),
     )
-    return conform(out, supplier=profile.supplier, keep=feed.scope)
+    return conform(out, supplier=profile.supplier, keep=(*feed.scope, *(["_pos"] if numbered else [])))
 
 
 def invoice_totals(feed: FeedLines) -> DataFrame:
@@ -166,9 +175,11 @@ def invoice_totals(feed: FeedLines) -> DataFrame:
 
 
 def card_header_legs(feed: FeedLines, profile: CardProfile = STANDARD,
-                     legs: Sequence[int] = (PAYABLE_LEG, TAX_LEG)) -> DataFrame:
+                     legs: Sequence[int] = (PAYABLE_LEG, TAX_LEG),
+                     totals: DataFrame | None = None) -> DataFrame:
     """Payable and/or tax legs from one aggregate, one row per leg and invoice."""
-    totals = invoice_totals(feed)
+    if totals is None:
+        totals = invoice_totals(feed)
     invoice = printed_invoice(F.col("invoice_no"), profile)
     zero = F.lit(0).cast(TOTAL_TYPE)
 
@@ -206,3 +217,32 @@ def card_header_legs(feed: FeedLines, profile: CardProfile = STANDARD,
 def card_journal(feed: FeedLines, profile: CardProfile = STANDARD) -> DataFrame:
     """All three legs with hidden ordering columns (see :func:`visible`)."""
     return stack_legs(card_header_legs(feed, profile), card_details(feed, profile))
+
+
+def card_journal_in_order(feed: FeedLines, profile: CardProfile = STANDARD,
+                          name: str = "position") -> DataFrame:
+    """The journal numbered in delivery order, without sorting it.
+
+    Payables come first by raw invoice number, then tax lines in the same
+    order, then details in upload order. Invoice ranks come from a
+    distributed ranking of the invoice table alone (one row per invoice);
+    detail positions come from per-chunk counts. With P invoices, a payable
+    sits at its rank, a tax line at P + rank and a detail line at 2P + its
+    upload position.
+    """
+    # The invoice table is computed once (one pass over the lines) and kept,
+    # because both the ranking and the header legs read it.
+    checkpoint_dir(feed.lines.sparkSession)
+    totals = invoice_totals(feed).checkpoint(eager=True)
+    headers = card_header_legs(feed, profile, totals=totals)
+    ranked = with_positions(totals.select(F.col("invoice_no").alias("_rank_key")), [F.col("_rank_key")],
+                            name="_rank")
+    n_invoices = totals.count()
+    positioned_headers = headers.join(ranked, headers["_key"] == ranked["_rank_key"]).withColumn(
+        name, (F.col("_rank") + F.when(F.col("_leg") == TAX_LEG, F.lit(n_invoices)).otherwise(F.lit(0)))
+        .cast("bigint")
+    ).drop("_rank", "_rank_key")
+    details = card_details(feed, profile, numbered=True).withColumn(
+        name, (F.col("_pos") + F.lit(2 * n_invoices)).cast("bigint")
+    ).drop("_pos")
+    return stack_legs(positioned_headers, details)
