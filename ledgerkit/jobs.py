@@ -77,10 +77,12 @@ def card_journal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hotel_invoice_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel invoice journal: checked, written as a table, entry counts logged."""
     return _written_journal(spark, base_dir, "hotel_invoice")
 
 
 def hotel_expense_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel expense journal: checked, written as a table, entry counts logged."""
     return _written_journal(spark, base_dir, "hotel_expense")
 
 
@@ -93,14 +95,17 @@ def card_journal_basic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def card_payables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payable leg of the card journal: one credit per card invoice, each item counted once."""
     return visible(card_plan.card_header_legs(_card(spark, base_dir), legs=(PAYABLE_LEG,)))
 
 
 def card_tax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax leg of the card journal: one input-tax line per card invoice over all its lines."""
     return visible(card_plan.card_header_legs(_card(spark, base_dir), legs=(TAX_LEG,)))
 
 
 def card_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense leg of the card journal: one coded line per card line."""
     return visible(card_plan.card_details(_card(spark, base_dir)))
 
 
@@ -113,186 +118,226 @@ def _hotel_legs(spark, base_dir, feed, kind):
 
 
 def hotel_invoice_payables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payable leg of the hotel invoice journal: one credit per hotel invoice."""
     return _hotel_legs(spark, base_dir, feed="hotel_invoice", kind="payables")
 
 def hotel_invoice_tax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax leg of the hotel invoice journal: one tax line per hotel invoice."""
     return _hotel_legs(spark, base_dir, feed="hotel_invoice", kind="tax")
 
 def hotel_invoice_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense leg of the hotel invoice journal: one coded line per invoice position."""
     return _hotel_legs(spark, base_dir, feed="hotel_invoice", kind="details")
 
 def hotel_expense_payables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payable leg of the hotel expense journal, labelled by the first receipt."""
     return _hotel_legs(spark, base_dir, feed="hotel_expense", kind="payables")
 
 def hotel_expense_tax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax leg of the hotel expense journal: one tax line per collective invoice."""
     return _hotel_legs(spark, base_dir, feed="hotel_expense", kind="tax")
 
 def hotel_expense_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense leg of the hotel expense journal: one line per receipt line, own reference."""
     return _hotel_legs(spark, base_dir, feed="hotel_expense", kind="details")
 
 
 # ---------------------------------------------------------------- line-level rules
 
 
-def parse_card_amounts(spark, base_dir):
+def parse_card_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card amounts read the comma way: thousands dots make a value unreadable."""
     return lines_plan.parsed_amounts(_t(spark, base_dir, "card_lines"), lines_plan.CARD_AMOUNTS, "comma")
 
 
-def parse_hotel_invoice_amounts(spark, base_dir):
+def parse_hotel_invoice_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel invoice amounts read the comma way."""
     return lines_plan.parsed_amounts(_t(spark, base_dir, "hotel_invoice_lines"),
                                      lines_plan.HOTEL_INVOICE_AMOUNTS, "comma")
 
 
-def parse_expense_amounts(spark, base_dir):
+def parse_expense_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel expense amounts read the grouped way: thousands dots dropped first."""
     return lines_plan.parsed_amounts(_t(spark, base_dir, "hotel_expense_lines"),
                                      lines_plan.EXPENSE_AMOUNTS, "grouped")
 
 
-def parse_hotel_dates(spark, base_dir):
+def parse_hotel_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel invoice and receipt dates as dates; invalid text becomes null."""
     return lines_plan.parse_hotel_dates(_t(spark, base_dir, "hotel_invoice_lines"),
                                         _t(spark, base_dir, "hotel_expense_lines"))
 
 
-def card_date_check(spark, base_dir):
+def card_date_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card lines whose invoice date would stop the card journal."""
     return lines_plan.card_date_check(_t(spark, base_dir, "card_lines"))
 
 
-def card_account_check(spark, base_dir):
+def card_account_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card lines whose supplied account is not a whole number and would stop the journal."""
     return lines_plan.card_account_check(_t(spark, base_dir, "card_lines"))
 
 
-def expense_currency_fallback(spark, base_dir):
+def expense_currency_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense billing amounts with missing values taken from sales currency."""
     return lines_plan.expense_currency_fallback(_t(spark, base_dir, "hotel_expense_lines"),
                                                 _t(spark, base_dir, "feed_files"))
 
 
-def card_project_codes(spark, base_dir):
+def card_project_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card project numbers as booked: NO blanked, long numbers dashed."""
     return lines_plan.card_project_codes(_t(spark, base_dir, "card_lines"))
 
 
-def hotel_project_codes(spark, base_dir):
+def hotel_project_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel project numbers as booked: exact NO and missing blanked, long numbers dashed."""
     return lines_plan.hotel_project_codes(_t(spark, base_dir, "hotel_invoice_lines"),
                                           _t(spark, base_dir, "hotel_expense_lines"))
 
 
-def incomplete_project_flags(spark, base_dir):
+def incomplete_project_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card project numbers as the coding review prints them, short ones flagged."""
     return lines_plan.incomplete_project_flags(_t(spark, base_dir, "card_lines"))
 
 
-def card_line_descriptions(spark, base_dir):
+def card_line_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking text of every card line."""
     return lines_plan.card_line_descriptions(_t(spark, base_dir, "card_lines"))
 
 
-def hotel_line_descriptions(spark, base_dir):
+def hotel_line_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking text of every hotel invoice and expense line."""
     return lines_plan.hotel_line_descriptions(_t(spark, base_dir, "hotel_invoice_lines"),
                                               _t(spark, base_dir, "hotel_expense_lines"),
                                               _t(spark, base_dir, "feed_files"))
 
 
-def receipt_references(spark, base_dir):
+def receipt_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receipt reference that stands as invoice number on expense lines."""
     return lines_plan.receipt_references(_t(spark, base_dir, "hotel_expense_lines"))
 
 
-def card_account_assignment(spark, base_dir):
+def card_account_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense account of every card line."""
     return lines_plan.card_account_assignment(_t(spark, base_dir, "card_lines"))
 
 
-def hotel_account_assignment(spark, base_dir):
+def hotel_account_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense account of every hotel line, from the raw project."""
     return lines_plan.hotel_account_assignment(_t(spark, base_dir, "hotel_invoice_lines"),
                                                _t(spark, base_dir, "hotel_expense_lines"),
                                                _t(spark, base_dir, "feed_files"))
 
 
-def tax_code_assignment(spark, base_dir):
+def tax_code_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax code of every line of the three feeds from its VAT rate."""
     return lines_plan.tax_code_assignment(_t(spark, base_dir, "card_lines"),
                                           _t(spark, base_dir, "hotel_invoice_lines"),
                                           _t(spark, base_dir, "hotel_expense_lines"))
 
 
-def activity_signal(spark, base_dir):
+def activity_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flight or rail signal of every card line, and whether it is blocked."""
     return lines_plan.activity_signals(_t(spark, base_dir, "card_lines"))
 
 
-def activity_carry_forward(spark, base_dir):
+def activity_carry_forward(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card activity codes carried forward over the whole ordered card input."""
     return lines_plan.activity_carry_forward(_t(spark, base_dir, "card_lines"),
                                              _t(spark, base_dir, "feed_files"))
 
 
-def supplied_account_review(spark, base_dir):
+def supplied_account_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card lines whose supplied account overrides the project rule."""
     return lines_plan.supplied_account_review(_t(spark, base_dir, "card_lines"))
 
 
 # ---------------------------------------------------------------- card reports
 
 
-def card_item_dedup(spark, base_dir):
+def card_item_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first line of every card (invoice, item): the lines the payable counts."""
     return reports.card_item_dedup(_card(spark, base_dir, columns=("invoice_no", "item_no", "gross_amount"),
                                          check_required=False))
 
 
-def repeated_item_report(spark, base_dir):
+def repeated_item_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card items spanning several lines, counted gross against all gross."""
     return reports.repeated_items(_card(spark, base_dir, columns=("invoice_no", "item_no", "gross_amount"),
                                         check_required=False))
 
 
-def collective_invoice_profile(spark, base_dir):
+def collective_invoice_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and gross of every card invoice, to see collective statements."""
     return reports.collective_invoice_profile(
         _card(spark, base_dir, columns=("invoice_no", "item_no", "gross_amount"), check_required=False)
     )
 
 
-def card_invoice_collisions(spark, base_dir):
+def card_invoice_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card invoice numbers that print alike once spaces are removed."""
     return reports.card_invoice_collisions(_t(spark, base_dir, "card_lines"))
 
 
-def payables_report(spark, base_dir):
+def payables_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payables review: one credit per card invoice with first cardholder, place and merchant."""
     cols = ("invoice_no", "item_no", "gross_amount", *reports.PAYABLE_REPORT_FIELDS)
     return reports.payables_report(_card(spark, base_dir, columns=cols, check_required=False))
 
 
-def payables_total(spark, base_dir):
+def payables_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grand total and count of the payables review."""
     return reports.payables_total(payables_report(spark, base_dir))
 
 
-def tax_report(spark, base_dir):
+def tax_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax review: card input tax per invoice with first date, place and sales date."""
     cols = ("invoice_no", "item_no", "tax_sc", *reports.TAX_REPORT_FIELDS)
     return reports.tax_report(_card(spark, base_dir, columns=cols, check_required=False))
 
 
-def coding_review(spark, base_dir):
+def coding_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-coding review of card lines before posting."""
     cols = ("invoice_no", "invoice_date", "item_no", "type", "service_line2", "project_no",
             "action_no", "cost_centre", "name", "travel_date")
     return reports.coding_review(_card(spark, base_dir, columns=cols, check_required=False))
 
 
-def invoice_first_values(spark, base_dir):
+def invoice_first_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First non-null header field values per hotel expense invoice."""
     return reports.invoice_first_values(_hotel(spark, base_dir, "hotel_expense", check_required=False))
 
 
 # ---------------------------------------------------------------- register and cells
 
 
-def duplicate_upload_detection(spark, base_dir):
+def duplicate_upload_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files uploaded more than once under the same name."""
     return reports.duplicate_uploads(_t(spark, base_dir, "feed_files"))
 
 
-def upload_order_anomalies(spark, base_dir):
+def upload_order_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploads registered earlier than an upload before them in sequence."""
     return reports.upload_order_anomalies(_t(spark, base_dir, "feed_files"))
 
 
-def feed_profile(spark, base_dir):
+def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, lines and header names seen per feed."""
     return reports.feed_profile(_t(spark, base_dir, "feed_files"), _line_tables(spark, base_dir))
 
 
-def null_token_report(spark, base_dir):
+def null_token_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells holding a null spelling, and null cells, per table and column."""
     return reports.null_token_report(_line_tables(spark, base_dir))
 
 
-def empty_column_report(spark, base_dir):
+def empty_column_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns null in every line or blank in every line."""
     return reports.empty_column_report(_line_tables(spark, base_dir))
 
 
-def lines_without_invoice(spark, base_dir):
+def lines_without_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines without an invoice number and their detail amount, per feed."""
     return reports.lines_without_invoice(_line_tables(spark, base_dir), _t(spark, base_dir, "feed_files"))
 
 
@@ -303,7 +348,8 @@ def _all_headers(spark, base_dir, feeds) -> DataFrame:
     return registered.unionByName(uploaded).where(F.col("feed").isin(*feeds))
 
 
-def schema_drift_report(spark, base_dir):
+def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header layouts per feed with their file counts and upload range."""
     headers = _all_headers(spark, base_dir, FEEDS + ("card_export",))
     return headers.groupBy("feed", "header").agg(
         F.count(F.lit(1)).alias("file_count"),
@@ -312,11 +358,13 @@ def schema_drift_report(spark, base_dir):
     )
 
 
-def required_column_check(spark, base_dir):
+def required_column_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Required headers each uploaded or registered file lacks."""
     return incomplete_files(_all_headers(spark, base_dir, FEEDS))
 
 
-def card_header_rename(spark, base_dir):
+def card_header_rename(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card headers with Order No and Action No renamed by substring."""
     headers = _all_headers(spark, base_dir, ("card",))
     name = F.col("raw_header")
     for old, new in CARD_HEADER_RENAMES:
@@ -326,7 +374,8 @@ def card_header_rename(spark, base_dir):
     )
 
 
-def translate_headers(spark, base_dir):
+def translate_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel and export headers translated to English."""
     registered = _t(spark, base_dir, "feed_files").select("file_id", "feed", "header").where(
         F.col("feed").isin("hotel_invoice", "hotel_expense")
     )
@@ -351,15 +400,17 @@ def translate_headers(spark, base_dir):
 # ---------------------------------------------------------------- across journals
 
 
-def journal_summary(spark, base_dir):
+def journal_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payable, tax, detail and total entry counts of each journal."""
     return reports.journal_summary(_journals(spark, base_dir))
 
 
-def posting_filter(spark, base_dir):
+def posting_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All journal rows with their feed and kind (payable, tax or detail)."""
     return reports.tagged_journals(_journals(spark, base_dir), with_kind=True)
 
 
-def ledger_union(spark, base_dir):
+def ledger_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """All journals as one ledger, written as a table and read back."""
     ledger = reports.tagged_journals(_journals(spark, base_dir), date_name="posting_date")
     path = scratch_path(spark, "ledger")
@@ -367,20 +418,24 @@ def ledger_union(spark, base_dir):
     return spark.read.parquet(path)
 
 
-def trial_balance(spark, base_dir):
+def trial_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals per feed, account, posting type, tax code and month."""
     ledger = reports.tagged_journals(_journals(spark, base_dir), date_name="posting_date")
     return reports.trial_balance(ledger)
 
 
-def cost_centre_totals(spark, base_dir):
+def cost_centre_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detail totals per feed, cost centre and account."""
     return reports.cost_centre_totals(_journals(spark, base_dir))
 
 
-def tax_code_totals(spark, base_dir):
+def tax_code_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detail totals and entries per feed, tax code and month."""
     return reports.tax_code_totals(_journals(spark, base_dir))
 
 
-def journal_balance_check(spark, base_dir):
+def journal_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw invoices whose journal lines do not sum to zero."""
     return reports.journal_balance_check(
         _card(spark, base_dir, columns=("invoice_no", "item_no", "gross_amount", "tax_sc",
                                         "net_amount_sc", "invoice_date"), check_required=False),
@@ -397,7 +452,7 @@ def _order():
     return [F.col(c) for c in ORDER_COLUMNS]
 
 
-def journal_order(spark, base_dir):
+def journal_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Card journal numbered in delivery order (payables, tax lines, details)."""
     numbered = card_plan.card_journal_in_order(_card(spark, base_dir))
     return _positioned(numbered)
@@ -407,15 +462,18 @@ def _positioned(df):
     return visible(df).select("position", *[c for c in visible(df).columns if c != "position"])
 
 
-def journal_head(spark, base_dir):
+def journal_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ten rows of the card journal in delivery order."""
     return _positioned(head(_journal(spark, base_dir, "card"), _order(), 10))
 
 
-def journal_tail(spark, base_dir):
+def journal_tail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last five rows of the card journal in delivery order."""
     return _positioned(tail(_journal(spark, base_dir, "card"), _order(), 5))
 
 
-def journal_slice(spark, base_dir, start: int = 2, stop: int = 7):
+def journal_slice(spark: SparkSession, base_dir: str, start: int = 2, stop: int = 7) -> DataFrame:
+    """Rows at zero-based positions [start, stop) of the card journal in delivery order."""
     return _positioned(slice_rows(_journal(spark, base_dir, "card"), _order(), start, stop))
 
 
@@ -429,12 +487,15 @@ def _scan(spark, base_dir, feed):
 
 
 def card_feed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded card files read into lines and written as a table."""
     return _scan(spark, base_dir, feed="card")
 
 def hotel_invoice_feed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded hotel invoice files read into lines and written as a table."""
     return _scan(spark, base_dir, feed="hotel_invoice")
 
 def hotel_expense_feed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded hotel expense files read into lines and written as a table."""
     return _scan(spark, base_dir, feed="hotel_expense")
 
 
@@ -445,27 +506,31 @@ def _files_to_journal(spark, base_dir, feed):
 
 
 def card_files_to_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole card job from uploaded files: read, check, book, write, export, count."""
     return _files_to_journal(spark, base_dir, feed="card")
 
 def hotel_invoice_files_to_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole hotel invoice job from uploaded files."""
     return _files_to_journal(spark, base_dir, feed="hotel_invoice")
 
 def hotel_expense_files_to_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole hotel expense job from uploaded files."""
     return _files_to_journal(spark, base_dir, feed="hotel_expense")
 
 
-def clean_feed(spark, base_dir):
+def clean_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide card export with English headers and without empty columns."""
     return files_plan.clean_feed(spark, _t(spark, base_dir, "feed_text"))
 
 
-def cleaned_feed_export(spark, base_dir):
+def cleaned_feed_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the cleaned export feed as a new published version and read it back."""
     folder = scratch_path(spark, "cleaned_feed")
     publish_version(clean_feed(spark, base_dir), folder)
     return read_published(spark, folder)
 
 
-def journal_export(spark, base_dir, rows_per_book: int = SHEET_ROW_LIMIT - 1):
+def journal_export(spark: SparkSession, base_dir: str, rows_per_book: int = SHEET_ROW_LIMIT - 1) -> DataFrame:
     """Export all three journals as workbooks; returns one row per written workbook."""
     import glob
     import os
@@ -498,12 +563,15 @@ def _daily(spark, base_dir, feed):
 
 
 def daily_card_journals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card journal per upload day, each day's files booked alone."""
     return _daily(spark, base_dir, feed="card")
 
 def daily_hotel_invoice_journals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel invoice journal per upload day, each day's files booked alone."""
     return _daily(spark, base_dir, feed="hotel_invoice")
 
 def daily_hotel_expense_journals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel expense journal per upload day, each day's files booked alone."""
     return _daily(spark, base_dir, feed="hotel_expense")
 
 
@@ -517,14 +585,17 @@ def _stream(spark, base_dir, feed):
 
 
 def card_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card journal kept current by a restartable stream over arriving lines and files."""
     return _stream(spark, base_dir, "card")
 
 
 def hotel_invoice_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel invoice journal kept current by a restartable stream."""
     return _stream(spark, base_dir, "hotel_invoice")
 
 
 def hotel_expense_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel expense journal kept current by a restartable stream."""
     return _stream(spark, base_dir, "hotel_expense")
 
 
