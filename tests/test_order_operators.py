@@ -79,3 +79,19 @@ def test_short_frames(spark):
     assert head(df, [F.col("k")], 10).count() == 3
     assert tail(df, [F.col("k")], 5).count() == 3
     assert slice_rows(df, [F.col("k")], 2, 7).count() == 1
+
+
+@pytest.mark.parametrize("chunk", [3, 1 << 20])
+def test_journal_order_positions_for_any_chunking(spark, small_dir, chunk):
+    from ledgerkit.operators.legs import ORDER_COLUMNS, visible
+    from ledgerkit.plans import card as card_plan
+    from ledgerkit.sources.tables import read_table
+
+    lines, files = read_table(spark, small_dir, "card_lines"), read_table(spark, small_dir, "feed_files")
+    feed = card_plan.load_card(lines, files, chunk_lines=chunk)
+    got = visible(card_plan.card_journal_in_order(feed)).collect()
+    expected = with_positions(card_plan.card_journal(card_plan.load_card(lines, files)),
+                              [F.col(c) for c in ORDER_COLUMNS])
+    want = visible(expected).select(*got[0].__fields__).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert sorted(r.position for r in got) == list(range(1, len(got) + 1))
