@@ -150,7 +150,9 @@ def feed_lines(
     reuses the same partitioning without another shuffle.
     """
     if present is None:
-        present = feed_headers(files, feed)
+        # The header vocabulary is needed to check required headers and to
+        # decide optional parts; skip the job when neither applies.
+        present = feed_headers(files, feed) if (check_required or flags) else frozenset()
     if check_required:
         if scope:
             require_headers_per_scope(files, feed, scope)
