@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch space and checked broadcasts."""
+"""Session helpers: shared scratch space and shipping the package to executors."""
 
 from __future__ import annotations
 
@@ -8,12 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that a join may broadcast after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
-
+from pyspark.sql import SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -44,16 +39,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/ledgerkit/{purpose}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
-
-    Beyond the bound the frame is returned unmarked and the join falls back
-    to a shuffle (or to an adaptive broadcast chosen from runtime sizes).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
