@@ -17,8 +17,10 @@ from hypothesis import strategies as st
 import oracle
 from ledgerkit.operators.legs import visible
 from ledgerkit.plans import card as card_plan
+from ledgerkit.plans import hotel as hotel_plan
 from ledgerkit.plans.card_sql import CARD_JOURNAL_SQL
-from ledgerkit.sources.headers import CARD_COLUMNS
+from ledgerkit.plans.hotel_sql import HOTEL_EXPENSE_JOURNAL_SQL
+from ledgerkit.sources.headers import CARD_COLUMNS, HOTEL_EXPENSE_COLUMNS, REQUIRED_HEADERS
 
 CELLS = list(CARD_COLUMNS.values())
 
@@ -95,3 +97,62 @@ def test_card_journal_matches_sql_and_invariants(spark, data):
 
     whole = visible(card_plan.card_journal(card_plan.load_card(lines.repartition(3), register)))
     assert sorted(oracle.rows_of_spark(whole), key=repr) == sorted(got, key=repr)
+
+
+# ---------------------------------------------------------------- hotel expense
+
+EXPENSE_CELLS = list(HOTEL_EXPENSE_COLUMNS.values())
+OPTIONAL = [h for h in HOTEL_EXPENSE_COLUMNS if h not in REQUIRED_HEADERS["hotel_expense"]]
+money = st.sampled_from(["1.070,00", "7,00", "12.5", "-3,10", None, "x", "0,00"])
+expense_line = st.fixed_dictionaries({
+    "invoice_number": st.sampled_from(["E1", "E2", None, "nan"]),
+    "receipt": st.sampled_from(["B1", "B2", None]),
+    "payment_receipts": st.sampled_from(["Z1", None]),
+    "service_code": st.sampled_from(["HTL", "PRK", None]),
+    "receipt_date": st.sampled_from(["2.5.2024", "31.02.2024", None]),
+    "position_number": st.sampled_from(["1", "2", None]),
+    "name": st.sampled_from(["Koch", None, "NA"]),
+    "service_description_1": st.sampled_from(["Zimmer", None]),
+    "cost_center": st.sampled_from(["K1", None]),
+    "project_number": st.sampled_from(["P123456789012650", "NO", " no", None, "   ", "X650"]),
+    "net_bc": money, "vat_bc": money, "gross_bc": money,
+    "net_sc": money, "vat_sc": money, "gross_sc": money,
+    "vat_rate": st.sampled_from(["19", "7,00", None, "0"]),
+})
+
+
+@st.composite
+def expense_feeds(draw):
+    n_files = draw(st.integers(1, 3))
+    files, rows = [], []
+    for f in range(1, n_files + 1):
+        optional = draw(st.lists(st.sampled_from(OPTIONAL), unique=True))
+        header = REQUIRED_HEADERS["hotel_expense"] + optional
+        files.append((f, 100 - f, header))
+        present = {HOTEL_EXPENSE_COLUMNS[h] for h in header}
+        for n, cells in enumerate(draw(st.lists(expense_line, max_size=8)), start=1):
+            rows.append((f, n, *[cells.get(c) if c in present else None for c in EXPENSE_CELLS]))
+    return files, rows
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(expense_feeds())
+def test_hotel_expense_journal_matches_sql(spark, data):
+    files, rows = data
+    schema = ", ".join(["file_id bigint", "line_no bigint"] + [f"{c} string" for c in EXPENSE_CELLS])
+    lines = spark.createDataFrame(rows, schema)
+    register = spark.createDataFrame(
+        [(f, "hotel_expense", f"f{f}.csv", seq, dt.datetime(2024, 5, 1), h) for f, seq, h in files],
+        "file_id bigint, feed string, file_name string, upload_seq bigint, uploaded_at timestamp, header array<string>",
+    )
+    journal = visible(hotel_plan.hotel_journal(hotel_plan.load_hotel(lines, register, "hotel_expense")))
+    con = duckdb.connect()
+    con.register("l_df", pd.DataFrame(rows, columns=["file_id", "line_no", *EXPENSE_CELLS]).astype(object))
+    con.register("f_df", pd.DataFrame([(f, "hotel_expense", seq, h) for f, seq, h in files],
+                                      columns=["file_id", "feed", "upload_seq", "header"]))
+    con.execute("CREATE VIEW hotel_expense_lines AS SELECT file_id::BIGINT AS file_id, line_no::BIGINT AS line_no, "
+                + ", ".join(f"{c}::VARCHAR AS {c}" for c in EXPENSE_CELLS) + " FROM l_df")
+    con.execute("CREATE VIEW feed_files AS SELECT file_id::BIGINT AS file_id, feed, upload_seq::BIGINT AS upload_seq, "
+                "header::VARCHAR[] AS header FROM f_df")
+    got = oracle.rows_of_spark(journal)
+    assert sorted(got, key=repr) == sorted(oracle.rows_of_duck(con, HOTEL_EXPENSE_JOURNAL_SQL), key=repr)
