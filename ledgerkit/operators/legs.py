@@ -38,11 +38,6 @@ ORDER_COLUMNS = tuple(n for n, _ in ORDER_TYPES)
 PAYABLE_LEG, TAX_LEG, DETAIL_LEG = 0, 1, 2
 
 
-def journal_columns(date_column: str = "invoice_date", supplier: bool = True) -> list[str]:
-    cols = [date_column if n == "invoice_date" else n for n, _ in JOURNAL_TYPES]
-    return cols if supplier else [c for c in cols if c != "supid"]
-
-
 def conform(
     df: DataFrame,
     *,

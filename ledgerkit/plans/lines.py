@@ -40,7 +40,6 @@ from ..functions.numbers import (
     parse_whole_number,
     strict_whole_number,
 )
-from ..sources.headers import LINE_COLUMNS
 from ..sources.tables import distinct_lines, feed_headers
 from .card import load_card, with_activity
 from .hotel import AMOUNT_STYLE, DESCRIPTION_PARTS, FALLBACK_PAIRS
@@ -214,9 +213,3 @@ def tax_code_assignment(card_lines: DataFrame, invoice_lines: DataFrame,
         .unionByName(build(invoice_lines, "hotel_invoice", AMOUNT_STYLE["hotel_invoice"]))
         .unionByName(build(expense_lines, "hotel_expense", AMOUNT_STYLE["hotel_expense"]))
     )
-
-
-def string_cells(feed: str):
-    """The cell columns of a feed's line table (all strings)."""
-    return list(LINE_COLUMNS[feed].values())
-

@@ -187,11 +187,3 @@ TRANSLATION_MAPS = {
 
 # Case-sensitive substring renames of card headers, applied in this order.
 CARD_HEADER_RENAMES = (("Order No", "Activity Code"), ("Action No", "Account Code"))
-
-
-def column_header(feed: str, column: str) -> str:
-    """Raw header that fills a line-table column of a feed."""
-    for raw, col in LINE_COLUMNS[feed].items():
-        if col == column:
-            return raw
-    raise KeyError(f"{feed} has no column {column}")

@@ -184,19 +184,6 @@ def feed_lines(
     return FeedLines(feed, out, frozenset(present), tuple(scope), flags)
 
 
-def load_feed(
-    spark: SparkSession,
-    base_dir: str,
-    feed: str,
-    columns: Sequence[str],
-    **kwargs,
-) -> FeedLines:
-    """:func:`feed_lines` over the tables stored under ``base_dir``."""
-    lines = read_table(spark, base_dir, LINE_TABLES[feed])
-    files = read_table(spark, base_dir, "feed_files")
-    return feed_lines(lines, files, feed, columns, **kwargs)
-
-
 def distinct_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct ``(file_id, line_no)`` lines with token-cleaned ``columns``.
 

@@ -55,8 +55,12 @@ def test_failing_journal_writes_nothing(spark, scratch):
     target = os.path.join(scratch, "journal")
     with pytest.raises(Exception):
         write_journal(journal, target)
-    written = [f for _, _, fs in os.walk(target) for f in fs if f.endswith(".parquet") or f == "_SUCCESS"]
-    assert written == []
+    # Committed output lives outside the commit protocol's _temporary area.
+    committed = [
+        f for root, _, fs in os.walk(target) if "_temporary" not in root
+        for f in fs if f.endswith(".parquet") or f == "_SUCCESS"
+    ]
+    assert committed == []
 
 
 def test_good_lines_write_with_counts(spark, scratch):

@@ -9,7 +9,6 @@ import pytest
 
 import oracle
 from ledgerkit.operators.legs import visible
-from ledgerkit.plans import card as card_plan
 from ledgerkit.plans import hotel as hotel_plan
 from ledgerkit.sources.csv_files import read_feed
 from ledgerkit.sources.headers import LINE_COLUMNS
