@@ -94,14 +94,26 @@ def card_journal_basic(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Cells the header legs read; loading only these keeps the line shuffle narrow.
+CARD_HEADER_CELLS = ("invoice_no", "invoice_date", "item_no", "gross_amount", "tax_sc", "net_amount_sc")
+HOTEL_HEADER_CELLS = {
+    "hotel_invoice": ("invoice_number", "invoice_date", "net_bc", "vat_bc", "gross_bc", "vat_rate"),
+    "hotel_expense": ("invoice_number", "receipt", "payment_receipts", "service_code", "receipt_date",
+                      "position_number", "name", "service_description_1", "net_bc", "vat_bc", "gross_bc",
+                      "net_sc", "vat_sc", "gross_sc", "vat_rate"),
+}
+
+
 def card_payables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payable leg of the card journal: one credit per card invoice, each item counted once."""
-    return visible(card_plan.card_header_legs(_card(spark, base_dir), legs=(PAYABLE_LEG,)))
+    feed = _card(spark, base_dir, columns=CARD_HEADER_CELLS)
+    return visible(card_plan.card_header_legs(feed, legs=(PAYABLE_LEG,)))
 
 
 def card_tax(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax leg of the card journal: one input-tax line per card invoice over all its lines."""
-    return visible(card_plan.card_header_legs(_card(spark, base_dir), legs=(TAX_LEG,)))
+    feed = _card(spark, base_dir, columns=CARD_HEADER_CELLS)
+    return visible(card_plan.card_header_legs(feed, legs=(TAX_LEG,)))
 
 
 def card_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,9 +122,9 @@ def card_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hotel_legs(spark, base_dir, feed, kind):
-    feed_lines = _hotel(spark, base_dir, feed)
     if kind == "details":
-        return visible(hotel_plan.hotel_details(feed_lines))
+        return visible(hotel_plan.hotel_details(_hotel(spark, base_dir, feed)))
+    feed_lines = _hotel(spark, base_dir, feed, columns=HOTEL_HEADER_CELLS[feed])
     leg = PAYABLE_LEG if kind == "payables" else TAX_LEG
     return visible(hotel_plan.hotel_header_legs(feed_lines, legs=(leg,)))
 
