@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import os
 import tempfile
@@ -43,21 +44,27 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Steps that run Python on executors (file parsing, workbook writing)
-    need the package there. It is zipped from its installed location and
-    distributed with ``addPyFile``; clusters that install it on every node
-    lose nothing by this.
+    need the package there. It is zipped in memory, written below the shared
+    checkpoint folder and distributed with ``addPyFile``; clusters that
+    install it on every node lose nothing by this.
     """
     sc = spark.sparkContext
     if getattr(sc, "_ledgerkit_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="ledgerkit-pkg-"), "ledgerkit.zip")
-    with zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, parent))
+    target = f"{scratch_path(spark, 'package')}/ledgerkit.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
     sc.addPyFile(target)
     sc._ledgerkit_shipped = True
