@@ -57,6 +57,8 @@ def test_stream_restart_converges_to_batch_journal(spark, small_dir, scratch):
     expected = sorted(oracle.rows_of_spark(batch), key=repr)
     assert sorted(oracle.rows_of_spark(streamed), key=repr) == expected
     assert sorted(oracle.rows_of_spark(again), key=repr) == expected
+    versions = [d for d in os.listdir(os.path.join(state, "journal")) if d.startswith("v-")]
+    assert 1 <= len(versions) <= 2  # superseded versions of the run are removed
 
 
 def test_daily_journals_equal_separate_runs(spark, small_dir):
