@@ -21,7 +21,7 @@ STALE_AFTER_DAYS = 90
 def vat_consistency(card_lines: DataFrame) -> DataFrame:
     """Card lines whose tax is not their net amount times the VAT rate, to the cent.
 
-    Only lines where net, rate and tax all read as numbers are judged. The
+    Only lines where net, rate and tax all read as numbers are checked. The
     expected tax is rounded half-even to cents, like the payable amounts.
     """
     df = distinct_lines(card_lines, ["invoice_no", "net_amount_sc", "vat_rate", "tax_sc"])
