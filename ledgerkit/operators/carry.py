@@ -7,6 +7,8 @@ run of consecutive lines of one file), and the fill runs in two levels:
 1. inside each chunk, ``last(value, ignorenulls)`` over the chunk's rows;
 2. each chunk's last non-null value is carried over the *chunk table*, which
    has one row per chunk, and joined back to fill rows the chunk left null.
+   That carry is itself two-level (blocks of chunks, then a block table), so
+   no task holds the whole chunk table.
 
 The chunk table grows with lines divided by the chunk size, not with lines.
 """
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .prefix import prior_chunks
+
 
 def carry_forward(
     df: DataFrame,
@@ -48,12 +52,8 @@ def carry_forward(
     per_chunk = df.groupBy(*scope, *chunk, *order_cols).agg(
         F.max_by(F.col(tmp), F.when(F.col(tmp).isNotNull(), F.col(row_order))).alias("_last")
     )
-    before = Window.partitionBy(*scope).orderBy(*chunk_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried_in = per_chunk.select(
-        *chunk, F.last("_last", ignorenulls=True).over(before).alias(f"_{out}_in")
-    )
+    carried_in = prior_chunks(per_chunk, "_last", f"_{out}_in", "last",
+                              chunk_order=chunk_order, scope=scope).select(*chunk, f"_{out}_in")
     return (
         filled.join(carried_in, chunk, "left")
         .withColumn(out, F.coalesce(F.col(f"_{out}_local"), F.col(f"_{out}_in")))

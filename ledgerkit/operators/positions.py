@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .prefix import prior_chunks
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
@@ -53,15 +54,17 @@ def chunk_positions(df: DataFrame, name: str, *, chunk: Sequence[str] = ("file_i
     Rows are numbered inside their chunk with a window on the chunk's own
     partitioning (no new shuffle when the frame is already partitioned by
     chunk), and a table with one row per chunk supplies how many rows come
-    before each chunk. Nothing is sorted globally.
+    before each chunk, summed in blocks of chunks and then across blocks.
+    Nothing is sorted globally.
     """
     chunk, scope = list(chunk), list(scope)
     inside = Window.partitionBy(*scope, *chunk).orderBy(row_order)
     numbered = df.withColumn("_in_chunk", F.row_number().over(inside))
     order_cols = [c for c in chunk_order if c not in chunk]
     counts = df.groupBy(*scope, *chunk, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*scope).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    offsets = prior_chunks(counts, "_n", "_before", "sum", chunk_order=chunk_order, scope=scope).select(
+        *chunk, F.coalesce(F.col("_before"), F.lit(0)).alias("_before")
+    )
     return (
         numbered.join(offsets, chunk)
         .withColumn(name, (F.col("_before") + F.col("_in_chunk")).cast("bigint"))

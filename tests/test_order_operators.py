@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.carry import carry_forward
-from ledgerkit.operators.positions import head, slice_rows, tail, with_positions
+from ledgerkit.operators.positions import chunk_positions, head, slice_rows, tail, with_positions
 
 
 def _rows(seed=7, files=5, max_lines=40):
@@ -51,6 +51,42 @@ def test_carry_forward_per_scope(spark):
     assert {(r.file_id, r.line_no): r.carried for r in got} == expected
 
 
+
+def _many_files(seed=5):
+    """Forty files whose upload positions spread over many blocks, some left empty."""
+    rows = _rows(seed=seed, files=40, max_lines=12)
+    return [(f, (seq // 10) * 41 + f, line, v) for f, seq, line, v in rows]  # unique per file
+
+
+@pytest.mark.parametrize("chunk", [1, 5])
+def test_carry_forward_across_blocks(spark, chunk):
+    rows = _many_files()
+    df = spark.createDataFrame(rows, "file_id bigint, upload_seq bigint, line_no bigint, v bigint")
+    df = df.withColumn("scope", F.col("file_id") % 3).withColumn("_chunk", F.expr(f"line_no div {chunk}"))
+    got = carry_forward(df, F.col("v"), "carried").collect()
+    assert {(r.file_id, r.line_no): r.carried for r in got} == _brute_force(rows)
+    got = carry_forward(df, F.col("v"), "carried", scope=["scope"]).collect()
+    expected = {}
+    for s in (0, 1, 2):
+        expected.update(_brute_force([r for r in rows if r[0] % 3 == s]))
+    assert {(r.file_id, r.line_no): r.carried for r in got} == expected
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 1 << 20])
+def test_chunk_positions_across_blocks(spark, chunk):
+    rows = _many_files(seed=9)
+    df = spark.createDataFrame(rows, "file_id bigint, upload_seq bigint, line_no bigint, v bigint")
+    df = df.withColumn("scope", F.col("file_id") % 2).withColumn("_chunk", F.expr(f"line_no div {chunk}"))
+    ordered = sorted(rows, key=lambda r: (r[1], r[2]))
+    got = chunk_positions(df, "pos").collect()
+    assert {(r.file_id, r.line_no): r.pos for r in got} == {
+        (r[0], r[2]): i + 1 for i, r in enumerate(ordered)}
+    got = chunk_positions(df, "pos", scope=["scope"]).collect()
+    expected = {}
+    for s in (0, 1):
+        expected.update({(r[0], r[2]): i + 1 for i, r in enumerate(x for x in ordered if x[0] % 2 == s)})
+    assert {(r.file_id, r.line_no): r.pos for r in got} == expected
+
 def _frame(spark, n=257):
     rnd = random.Random(11)
     keys = rnd.sample(range(10 * n), n)
