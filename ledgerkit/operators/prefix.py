@@ -30,9 +30,11 @@ def prior_chunks(table: DataFrame, value: str, out: str, how: str, *,
                  chunk_order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: ``value`` aggregated over the chunks before each row.
 
-    ``how`` is ``"sum"`` (null before the first chunk) or ``"last"`` (the last
-    non-null value). Order is ``scope`` (separate prefixes per scope value),
-    then ``chunk_order``, whose first column must be a whole number.
+    ``how`` is ``"sum"`` (null before the first chunk), ``"max"`` (null before
+    the first chunk) or ``"last"`` (the last non-null value). Order is
+    ``scope`` (separate prefixes per scope value), then ``chunk_order``, whose
+    first column must be a whole number. Any table ordered by dense upload
+    positions qualifies, such as the upload register.
     """
     scope, chunk_order = list(scope), list(chunk_order)
     t = table.withColumn("_block", F.floor(F.col(chunk_order[0]) / BLOCK_SPAN))
@@ -47,6 +49,10 @@ def prior_chunks(table: DataFrame, value: str, out: str, how: str, *,
         in_block = F.sum(v).over(earlier)
         block_total = F.sum(v)
         carried = F.sum("_block_value").over(earlier_blocks)
+    elif how == "max":
+        in_block = F.max(v).over(earlier)
+        block_total = F.max(v)
+        carried = F.max("_block_value").over(earlier_blocks)
     elif how == "last":
         in_block = F.last(v, ignorenulls=True).over(earlier)
         block_total = F.max_by(v, F.when(v.isNotNull(), F.struct(*chunk_order)))
@@ -62,6 +68,8 @@ def prior_chunks(table: DataFrame, value: str, out: str, how: str, *,
         combined = F.when(F.col("_in_block").isNull() & F.col("_before_block").isNull(), None).otherwise(
             F.coalesce(F.col("_in_block"), F.lit(0)) + F.coalesce(F.col("_before_block"), F.lit(0))
         )
+    elif how == "max":
+        combined = F.greatest(F.col("_in_block"), F.col("_before_block"))
     else:
         combined = F.coalesce(F.col("_in_block"), F.col("_before_block"))
     return joined.withColumn(out, combined).drop("_block", "_in_block", "_before_block")

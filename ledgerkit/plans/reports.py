@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cells import NULL_TEXT, is_null_token, or_text
@@ -24,6 +24,7 @@ from ..functions.coding import (
 )
 from ..functions.numbers import TOTAL_TYPE, parse_amount, parse_comma_amount, strict_whole_number
 from ..operators.legs import posting_kind, summary_counts, visible
+from ..operators.prefix import prior_chunks
 from ..sources.headers import LINE_COLUMNS, LINE_TABLES
 from ..sources.tables import FeedLines, distinct_lines, feed_headers
 from . import card as card_plan
@@ -65,12 +66,12 @@ def duplicate_uploads(files: DataFrame) -> DataFrame:
 def upload_order_anomalies(files: DataFrame) -> DataFrame:
     """Uploads registered earlier than some upload before them in sequence.
 
-    The register has one row per file, so the per-feed window is small.
+    The register has one row per file; the running latest upload time is taken
+    in blocks of upload positions and then across blocks, so no task holds a
+    whole feed's register.
     """
-    w = Window.partitionBy("feed").orderBy("upload_seq").rowsBetween(Window.unboundedPreceding, -1)
-    df = files.select("feed", "file_id", "upload_seq", "uploaded_at").withColumn(
-        "_latest", F.max("uploaded_at").over(w)
-    )
+    df = prior_chunks(files.select("feed", "file_id", "upload_seq", "uploaded_at"), "uploaded_at",
+                      "_latest", "max", chunk_order=["upload_seq"], scope=["feed"])
     lag = F.floor((F.unix_micros("_latest") - F.unix_micros("uploaded_at")) / F.lit(1_000_000))
     return df.where(F.col("uploaded_at") < F.col("_latest")).select(
         "feed", "file_id", "upload_seq", "uploaded_at", lag.cast("bigint").alias("lag_seconds")

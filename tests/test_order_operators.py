@@ -131,3 +131,29 @@ def test_journal_order_positions_for_any_chunking(spark, small_dir, chunk):
     want = visible(expected).select(*got[0].__fields__).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
     assert sorted(r.position for r in got) == list(range(1, len(got) + 1))
+
+
+def test_upload_order_anomalies_across_blocks(spark):
+    import datetime as dt
+
+    from ledgerkit.plans.reports import upload_order_anomalies
+
+    rnd = random.Random(21)
+    base = dt.datetime(2025, 1, 1)
+    rows, file_id = [], 0
+    for feed, start in (("card", 1), ("hotel_invoice", 300_000_001)):
+        for seq in sorted(rnd.sample(range(start, start + 6000), 60)):
+            file_id += 1
+            # Mostly increasing times, with late registrations and exact ties.
+            at = base + dt.timedelta(minutes=seq - start + rnd.choice([0, 0, 0, -90, -4000, 7]))
+            rows.append((feed, file_id, seq, at))
+    files = spark.createDataFrame(rows, "feed string, file_id bigint, upload_seq bigint, uploaded_at timestamp")
+    expected = {}
+    for feed in ("card", "hotel_invoice"):
+        latest = None
+        for f, i, seq, at in sorted((r for r in rows if r[0] == feed), key=lambda r: r[2]):
+            if latest is not None and at < latest:
+                expected[i] = int((latest - at).total_seconds())
+            latest = at if latest is None else max(latest, at)
+    got = {r.file_id: r.lag_seconds for r in upload_order_anomalies(files).collect()}
+    assert expected and got == expected
