@@ -85,7 +85,7 @@ class Words:
 
 def find_words(texts: pa.Array, breaks: np.ndarray = SPACES, lower: bool = False) -> Words:
     """Words of every text: runs of bytes that aren't ``breaks``. ``lower`` turns A-Z into a-z first."""
-    data, at = joined(pc.ascii_lower(texts) if lower else texts)
+    data, at = joined(pc.ascii_lower(texts) if lower else texts, "\n")
     inside = np.concatenate([[False], ~breaks[data]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[0::2], edges[1::2]
