@@ -8,7 +8,8 @@ and the common rest, are skipped.
 
 Under each posting, documents are first held against the most typical one.
 Groups of copies thus need one comparison a document. What then remains apart
-is compared pair by pair, so no link is lost. Every link is confirmed on the
+is compared pair by pair, so no link is lost; documents with too many shingles
+of their own can't be linked and are left out first. Every link is confirmed on the
 full sets of shingles.
 """
 
@@ -85,6 +86,22 @@ def _sets(size: int):
     return run
 
 
+def _own_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``own``: how many of a document's shingles no other of ``docs`` has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch["text"]):
+                hashes, first = _shingles(find_words(batch["text"][start:stop], lower=True), size)
+                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+                ids = batch["id"][start:stop].take(pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets])))
+                yield pa.record_batch([ids, pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    shingles = docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingle long")
+    once = shingles.groupBy("shingle").agg(F.count("*").alias("often"), F.min("id").alias("id")).where("often = 1")
+    return once.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def _similar(percent: int):
     """Pairs whose sets share ``percent`` of their union or more."""
 
@@ -147,18 +164,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     shared = posted.groupBy("posting").agg(F.count("*").alias("often")).where("often > 1")
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("often", "posting"))), 1, COORDINATES - MATCHES + 1)
     skipped = F.lit(COORDINATES) - F.count("*")  # postings of this document alone are its rarest
-    prefixes = posted.select("id", "posting").join(shared, "posting").groupBy("id").agg(rarest.alias("rarest"), skipped.cast("int").alias("alone"))
-    prefixes = prefixes.select("id", "alone", F.explode(F.slice("rarest", F.lit(1), F.greatest(F.lit(0), F.lit(COORDINATES - MATCHES + 1) - F.col("alone")))).alias("x"))
-    postings = _written(prefixes.select("id", "alone", "x.posting"))
+    prefixes = posted.select("id", "posting").join(shared, "posting").groupBy("id").agg(
+        rarest.alias("rarest"), skipped.cast("int").alias("alone"), F.sum("often").alias("weight"))
+    prefixes = prefixes.select("id", "weight", F.explode(F.slice("rarest", F.lit(1), F.greatest(F.lit(0), F.lit(COORDINATES - MATCHES + 1) - F.col("alone")))).alias("x"))
+    postings = _written(prefixes.select("id", "weight", "x.posting"))
     signatures = classes.select("id", "n", "signature").join(postings.select("id").distinct(), "id", "left_semi")
     signatures = _written(signatures)
 
-    def agreeing(pairs: DataFrame) -> DataFrame:
-        """Pairs that agree in enough coordinates and whose sizes allow a link."""
-        one = signatures.select(F.col("id").alias("a"), F.col("n").alias("n1"), F.col("signature").alias("s1"))
-        two = signatures.select(F.col("id").alias("b"), F.col("n").alias("n2"), F.col("signature").alias("s2"))
-        return pairs.join(one, "a").join(two, "b").where(_may_link(percent)).select("a", "b")
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = _written(pairs)
         needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -167,17 +179,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
         return both.select("a", "b", "one", "two").mapInArrow(_similar(percent), f"a {id_type}, b {id_type}")
 
-    typical = postings.groupBy("posting").agg(F.min(F.struct("alone", "id")).alias("typical")).select("posting", F.col("typical.id").alias("b"))
-    stars = postings.join(typical, "posting").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    links = _written(confirmed(agreeing(stars)))
+    # The document whose values are the most common ones has the least text of its own.
+    typical = postings.groupBy("posting").agg(F.min(F.struct(-F.col("weight"), "id")).alias("typical")).select("posting", F.col("typical.id").alias("b"))
+    one = postings.join(signatures, "id").select("posting", F.col("id").alias("a"), F.col("n").alias("n1"), F.col("signature").alias("s1"))
+    two = typical.join(signatures, typical["b"] == signatures["id"]).select("posting", "b", F.col("n").alias("n2"), F.col("signature").alias("s2"))
+    near = one.join(two, (one["posting"] == two["posting"]) & (F.col("a") != F.col("b")) & _may_link(percent))
+    stars = _written(near.select("a", "b").distinct())
+    links = _written(confirmed(stars))
     groups = components(links)
     # Under each posting, what is still apart is compared pair by pair, once for each pair.
     placed = postings.join(groups, "id", "left").select("posting", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting")
-    open_ = _written(placed.join(apart, "posting").join(signatures, "id").select("posting", "id", "component", "n", "signature"))
-    one = open_.select("posting", F.col("id").alias("a"), F.col("component").alias("c1"), F.col("n").alias("n1"), F.col("signature").alias("s1"))
-    two = open_.select("posting", F.col("id").alias("b"), F.col("component").alias("c2"), F.col("n").alias("n2"), F.col("signature").alias("s2"))
-    pairs = one.join(two, (one["posting"] == two["posting"]) & (F.col("c1") < F.col("c2")) & _may_link(percent)).select("a", "b").distinct()
+    open_ = _written(placed.join(apart, "posting"))
+    own = _own_shingles(docs.join(open_.select("id").distinct(), "id", "left_semi"), size)
+    # What two documents share is at most what either shares with any other.
+    able = signatures.join(open_.select("id").distinct(), "id", "left_semi").join(own, "id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)))
+    open_ = _written(open_.join(able.where(100 * F.col("most") >= percent * F.col("n")), "id").select("posting", "id", "component", "n", "most", "signature"))
+    one = open_.select("posting", F.col("id").alias("a"), F.col("component").alias("c1"), F.col("n").alias("n1"), F.col("most").alias("m1"), F.col("signature").alias("s1"))
+    two = open_.select("posting", F.col("id").alias("b"), F.col("component").alias("c2"), F.col("n").alias("n2"), F.col("most").alias("m2"), F.col("signature").alias("s2"))
+    most = F.least("m1", "m2")
+    reach = 100 * most >= percent * (F.col("n1") + F.col("n2") - most)
+    pairs = one.join(two, (one["posting"] == two["posting"]) & (F.col("c1") < F.col("c2")) & reach & _may_link(percent)).select("a", "b").distinct()
     more = confirmed(pairs.join(stars, ((pairs["a"] == stars["a"]) & (pairs["b"] == stars["b"])), "left_anti"))
     groups = components(links.union(more))
     members = classes.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
