@@ -109,9 +109,13 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return docs.withColumn(text_col, F.when(text.rlike(PATTERN), whole).otherwise(text))
 
 
+def corpus_key(spark: SparkSession) -> str:
+    """The secret that links equal values, from ``spark.ledgerkit.pseudonymKey``; set your own to keep pseudonyms private."""
+    return spark.conf.get("spark.ledgerkit.pseudonymKey", "corpus")
+
+
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and whether that changed it."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", F.xxhash64("text").alias("before"))
-    # The key links equal values within one release of the corpus.
-    out = pseudonymise(docs, spark.conf.get("spark.ledgerkit.pseudonymKey", "corpus"))
+    out = pseudonymise(docs, corpus_key(spark))
     return out.select("doc_id", "text", (F.xxhash64("text") != F.col("before")).alias("changed"))
