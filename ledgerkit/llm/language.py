@@ -59,7 +59,7 @@ class LanguageModel:
         return chances.argmax(1), chances.max(1)
 
 
-def train(counts: np.ndarray, languages: list[str], size: int = 16, epochs: int = 30, rate: float = 2.0) -> LanguageModel:
+def train(counts: np.ndarray, languages: list[str], size: int = 16, epochs: int = 20, rate: float = 0.05) -> LanguageModel:
     """Fit to rows of ``group_counts``. Every fifth row only calibrates.
 
     The cutoff rejects as doubtful what scores below all but one in a hundred
