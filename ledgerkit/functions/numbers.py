@@ -71,7 +71,7 @@ def parse_whole_number(c: Column) -> Column:
 
 
 def strict_whole_number(c: Column, what: str = "code") -> Column:
-    """As :func:`parse_whole_number`, but a non-integer non-null value fails the job."""
+    """As :func:`parse_whole_number`, but a value that is no integer, or too long for one, fails the job."""
     return F.when(c.isNull(), F.lit(None).cast("bigint")).when(
-        is_whole_number(c), parse_whole_number(c)
+        parse_whole_number(c).isNotNull(), parse_whole_number(c)
     ).otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), c)).cast("bigint"))

@@ -85,10 +85,10 @@ def card_account_assignment(card_lines: DataFrame) -> DataFrame:
 
 
 def card_account_check(card_lines: DataFrame) -> DataFrame:
-    """Lines whose supplied account is not a whole number."""
+    """Lines whose supplied account is no whole number, or too long for one."""
     raw = card_lines.select("file_id", "line_no", "action_no").distinct()
     a = F.col("action_no")
-    return raw.where(a.isNotNull() & ~is_null_token(a) & ~is_whole_number(a))
+    return raw.where(a.isNotNull() & ~is_null_token(a) & parse_whole_number(a).isNull())
 
 
 def card_date_check(card_lines: DataFrame) -> DataFrame:

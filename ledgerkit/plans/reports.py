@@ -322,7 +322,9 @@ def tagged_journals(journals: dict[str, DataFrame], date_name: str = "invoice_da
 
 
 def journal_summary(journals: dict[str, DataFrame]) -> DataFrame:
-    return summary_counts(tagged_journals(journals), ["feed"])
+    counts = summary_counts(tagged_journals(journals), ["feed"])
+    feeds = counts.sparkSession.createDataFrame([(feed,) for feed in journals], "feed string")
+    return feeds.join(counts, "feed", "left").fillna(0).select(counts.columns)  # an empty journal has a row too
 
 
 def detail_rows(journals: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -66,12 +67,12 @@ def _first_record(path: str) -> list[str]:
 
     fs, inner = pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (
         pafs.LocalFileSystem(), path)
+    csv.field_size_limit(sys.maxsize)
     with fs.open_input_stream(inner) as stream:
-        raw = stream.read(1 << 20)
-    text = raw.decode("iso8859_15", errors="replace")
-    for row in csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"'):
-        if row:
-            return row
+        text = io.TextIOWrapper(io.BufferedReader(stream), "iso8859_15", errors="replace", newline="")
+        for row in csv.reader(text, delimiter=";", quotechar='"'):
+            if row:
+                return row
     return []
 
 
@@ -111,16 +112,15 @@ def _read_group(spark: SparkSession, paths: Sequence[str], header: Sequence[str]
         .schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))]))
         .csv(list(paths))
     )
-    picked = []
-    seen = set()
+    cells: dict[str, list] = {}
     for i, name in enumerate(header):
         target = name if columns is None else columns.get(name)
         if name == "" and columns is None:
             target = f"Unnamed: {i}"
-        if target is None or target in seen:
-            continue
-        seen.add(target)
-        picked.append(F.translate(F.col(f"c{i}"), LATIN1_FORMS, LATIN9_FORMS).alias(target))
+        if target is not None:
+            cells.setdefault(target, []).append(F.translate(F.col(f"c{i}"), LATIN1_FORMS, LATIN9_FORMS))
+    # Headers that map to one column share it: the first filled cell counts.
+    picked = [F.coalesce(*c).alias(target) for target, c in cells.items()]
     return raw.select(
         normalized_path(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -173,12 +173,15 @@ def feed_lines(
     # exact; cleaning and the (broadcast) register join run after the
     # shuffle, in parallel, and keep its partitioning.
     cells = [null_if_token(F.col(c)).alias(c) for c in columns]
+    chunk = F.expr(f"line_no div {int(chunk_lines)}").alias("_chunk")
+    # The register meets the few distinct chunks first. Joining lines by file
+    # and chunk keeps their partitioning, so a large file stays split.
+    chunks = lines.select("file_id", chunk).distinct().join(register, "file_id")
     out = (
-        lines.select("file_id", "line_no", *columns)
-        .withColumn("_chunk", F.expr(f"line_no div {int(chunk_lines)}"))
+        lines.select("file_id", "line_no", *columns, chunk)
         .repartition("file_id", "_chunk")
         .distinct()
-        .join(register, "file_id")
+        .join(chunks, ["file_id", "_chunk"])
         .select("file_id", "line_no", "_chunk", *[c for c in register.columns if c != "file_id"], *cells)
     )
     return FeedLines(feed, out, frozenset(present), tuple(scope), flags)
