@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-_MAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
+_MAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 _SECRET = r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,64}(?![A-Za-z0-9])"
 _ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _DATE = r"(?<![0-9.\-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2})(?![0-9]|[.\-][0-9])"
 _PHONE = r"\+[0-9]{1,3}[ \-]?\(?[0-9]{2,4}\)?(?:[ \-]?[0-9]{2,4}){2,3}(?![0-9])"
 _CARD = r"(?<![A-Za-z0-9])[0-9](?:[ \-]?[0-9]){12,18}(?![A-Za-z0-9])"
 PATTERN = "|".join(f"(?:{p})" for p in (_MAIL, _SECRET, _ADDRESS, _DATE, _PHONE, _CARD))
+#: What every match holds. Texts without it aren't searched further.
+_HINT = "[0-9@]|[A-Fa-f]{32}"
 #: Dates are permuted among the days from 1900-01-01 on: 200 times 365 of them.
 _DATE_SPAN = (200, 365)
 
@@ -106,7 +108,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     between = F.split(text, PATTERN, -1)
     swapped = F.concat(F.transform(found, lambda x: pseudonym(x, key)), F.array(F.lit("")))
     whole = F.array_join(F.zip_with(between, swapped, lambda a, b: F.concat(a, b)), "")
-    return docs.withColumn(text_col, F.when(text.rlike(PATTERN), whole).otherwise(text))
+    return docs.withColumn(text_col, F.when(text.rlike(_HINT), whole).otherwise(text))
 
 
 def corpus_key(spark: SparkSession) -> str:
