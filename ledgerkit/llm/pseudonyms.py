@@ -9,6 +9,8 @@ keys become keyed digests in their format.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,18 @@ _HINT = "[0-9@]|[A-Fa-f]{32}"
 _DATE_SPAN = (200, 365)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def permuted(value: Column, high: Column, low: Column, key: str) -> Column:
     """A keyed permutation of the whole numbers below ``high * low``: a Feistel network on both digits of that base."""
+    given = F.struct(value.alias("value"), high.alias("high"), low.alias("low"))
+    return _once(given, lambda g: _network(g["value"], g["high"], g["low"], key))
+
+
+def _network(value: Column, high: Column, low: Column, key: str) -> Column:
 
     def turn(state: Column, k: Column) -> Column:
         draw = lambda half: F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), k, high, low, half), 256), 1, 15), 16, 10).cast("long")
@@ -46,28 +58,32 @@ def _digits(text: Column) -> Column:
 
 def _luhn(digits: Column) -> Column:
     """Sum of the digits, every second from the right but one doubled; valid numbers give a multiple of ten."""
-    n = F.length(digits)
-
-    def add(total: Column, i: Column) -> Column:
-        digit = digits.substr(n - i, F.lit(1)).cast("int") * F.when(i % 2 == 1, 2).otherwise(1)
-        return total + F.when(digit > 9, digit - 9).otherwise(digit)
-
-    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), add)
+    doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
+    value = lambda c, i: F.when(i % 2 == 1, F.element_at(F.array(*map(F.lit, doubled)), c.cast("int") + 1)).otherwise(c.cast("int"))
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda total, x: total + x)
 
 
 def _filled(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced in order."""
-    before = lambda i: F.length(_digits(text.substr(F.lit(1), i)))
-    place = lambda c, i: F.when(c.rlike("[0-9]"), digits.substr(before(i) + 1, F.lit(1))).otherwise(c)
-    return F.array_join(F.transform(F.split(text, ""), place), "")
+
+    def fill(text: Column, digits: Column) -> Column:
+        before = lambda i: F.length(_digits(text.substr(F.lit(1), i)))
+        place = lambda c, i: F.when(c.rlike("[0-9]"), digits.substr(before(i) + 1, F.lit(1))).otherwise(c)
+        return F.array_join(F.transform(F.split(text, ""), place), "")
+
+    return _once(F.struct(text.alias("text"), digits.alias("digits")), lambda g: fill(g["text"], g["digits"]))
 
 
 def _permuted_digits(digits: Column, key: str) -> Column:
     """Another number of as many digits (18 at most)."""
-    n = F.length(digits)
     power = lambda k: F.rpad(F.lit("1"), k + 1, "0").cast("long")
-    half = F.floor(n / 2).cast("int")
-    return F.lpad(permuted(digits.cast("long"), power(n - half), power(half), key).cast("string"), n, "0")
+
+    def permute(digits: Column) -> Column:
+        n = F.length(digits)
+        half = F.floor(n / 2).cast("int")
+        return F.lpad(permuted(digits.cast("long"), power(n - half), power(half), key).cast("string"), n, "0")
+
+    return _once(digits, permute)
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -77,12 +93,12 @@ def pseudonym(found: Column, key: str) -> Column:
     octets = F.split(found, r"\.")
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda total, x: total * 256 + x.cast("long"))
     moved = permuted(number, F.lit(65536).cast("long"), F.lit(65536).cast("long"), key)
-    address = F.concat_ws(".", *[F.shiftright(moved, s).bitwiseAND(F.lit(255)) for s in (24, 16, 8, 0)])
+    address = _once(moved, lambda m: F.concat_ws(".", *[F.shiftright(m, s).bitwiseAND(F.lit(255)) for s in (24, 16, 8, 0)]))
     iso = F.substring(found, 5, 1) == "-"
     day = F.datediff(F.coalesce(F.try_to_date(found, "yyyy-MM-dd"), F.try_to_date(found, "dd.MM.yyyy")), F.lit("1900-01-01").cast("date")).cast("long")
     other = F.date_add(F.lit("1900-01-01").cast("date"), permuted(day, *[F.lit(n).cast("long") for n in _DATE_SPAN], key).cast("int"))
     body = _permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key)
-    card = F.concat(body, F.pmod(F.lit(10) - _luhn(F.concat(body, F.lit("0"))) % 10, F.lit(10)).cast("string"))
+    card = _once(body, lambda b: F.concat(b, F.pmod(F.lit(10) - _luhn(F.concat(b, F.lit("0"))) % 10, F.lit(10)).cast("string")))
     country = F.length(F.regexp_extract(found, r"^\+([0-9]{1,3})", 1))
     phone = F.concat(digits.substr(F.lit(1), country), _permuted_digits(digits.substr(country + 1, F.length(digits)), key))
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
