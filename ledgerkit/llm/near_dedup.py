@@ -9,7 +9,9 @@ and the common rest, are skipped.
 Under each posting, documents are first held against the most typical one.
 Groups of copies thus need one comparison a document. What then remains apart
 is compared pair by pair, so no link is lost; documents with too many shingles
-of their own can't be linked and are left out first. Every link is confirmed on the
+of their own can't be linked and are left out first. A pair is looked at once,
+under the first posting that both have, and sketches of the smallest shingle
+hashes rule out what is clearly less similar. Every link is confirmed on the
 full sets of shingles.
 """
 
@@ -29,6 +31,8 @@ from ledgerkit.session import scratch_path, ship_package
 
 COORDINATES = 32
 MATCHES = 16
+#: Shingle hashes in a sketch. Shorter documents are sketched whole, so their similarity is known from it.
+SKETCH = 256
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -86,6 +90,20 @@ def _sets(size: int):
     return run
 
 
+def _sketches(size: int):
+    """The smallest ``SKETCH`` shingle hashes of each text; 32 bits of each are kept."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch["text"]):
+                hashes, first = _shingles(find_words(batch["text"][start:stop], lower=True), size)
+                values = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32) ^ np.int32(-(1 << 31))  # keeps the order
+                lowest = [np.unique(values[a:b])[:SKETCH] for a, b in zip(first[:-1], first[1:])]
+                yield pa.record_batch([batch["id"][start:stop], pa.array(lowest, pa.list_(pa.int32()))], ["id", "sketch"])
+
+    return run
+
+
 def _own_shingles(docs: DataFrame, size: int) -> DataFrame:
     """``id`` and ``own``: how many of a document's shingles no other of ``docs`` has."""
 
@@ -191,15 +209,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     placed = postings.join(groups, "id", "left").select("posting", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting")
     open_ = _written(placed.join(apart, "posting"))
-    own = _own_shingles(docs.join(open_.select("id").distinct(), "id", "left_semi"), size)
+    left = docs.join(open_.select("id").distinct(), "id", "left_semi")
+    own = _own_shingles(left, size)
     # What two documents share is at most what either shares with any other.
-    able = signatures.join(open_.select("id").distinct(), "id", "left_semi").join(own, "id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)))
-    open_ = _written(open_.join(able.where(100 * F.col("most") >= percent * F.col("n")), "id").select("posting", "id", "component", "n", "most", "signature"))
-    one = open_.select("posting", F.col("id").alias("a"), F.col("component").alias("c1"), F.col("n").alias("n1"), F.col("most").alias("m1"), F.col("signature").alias("s1"))
-    two = open_.select("posting", F.col("id").alias("b"), F.col("component").alias("c2"), F.col("n").alias("n2"), F.col("most").alias("m2"), F.col("signature").alias("s2"))
+    able = signatures.join(own, "id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))).where(100 * F.col("most") >= percent * F.col("n"))
+    sketches = left.mapInArrow(_sketches(size), f"id {id_type}, sketch array<int>").dropDuplicates(["id"])
+    under = open_.groupBy("id", "component").agg(F.collect_set("posting").alias("under"))
+    able = _written(under.join(able, "id").join(sketches, "id").select("component", "id", "n", "most", "signature", "sketch", "under"))
+    side = lambda id_, k: able.select(F.explode("under").alias("posting"), *[F.col(c).alias(x) for c, x in zip(able.columns, (f"c{k}", id_, f"n{k}", f"m{k}", f"s{k}", f"k{k}", f"u{k}"))])
+    one, two = side("a", 1), side("b", 2)
     most = F.least("m1", "m2")
     reach = 100 * most >= percent * (F.col("n1") + F.col("n2") - most)
-    pairs = one.join(two, (one["posting"] == two["posting"]) & (F.col("c1") < F.col("c2")) & reach & _may_link(percent)).select("a", "b").distinct()
+    first = one["posting"] == F.array_min(F.array_intersect("u1", "u2"))
+    pairs = one.join(two, (one["posting"] == two["posting"]) & (F.col("c1") < F.col("c2")) & reach & first & _may_link(percent) & _alike(percent)).select("a", "b")
     more = confirmed(pairs.join(stars, ((pairs["a"] == stars["a"]) & (pairs["b"] == stars["b"])), "left_anti"))
     groups = components(links.union(more))
     members = classes.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
@@ -213,6 +235,22 @@ def _may_link(percent: int):
     return sizes & (F.size(F.array_intersect("s1", "s2")) >= MATCHES)
 
 
+def _alike(percent: int):
+    """Whether two sketches leave room for a link.
+
+    Whole sketches tell the shared shingles, but for one that may be lost to
+    equal hashes. Otherwise the smallest hashes of both are a random sample of
+    the union, judged with five standard deviations to spare.
+    """
+    shared = F.array_intersect("k1", "k2")
+    both = F.size(shared) + 1
+    whole = 100 * both >= percent * (F.col("n1") + F.col("n2") - both)
+    share = percent / 100
+    least = SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5
+    sample = F.slice(F.array_sort(F.array_union("k1", "k2")), 1, SKETCH)
+    return F.when(F.greatest("n1", "n2") <= SKETCH, whole).otherwise(F.size(F.array_intersect(sample, shared)) >= least)
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document: its group by 3-word shingles that are 85 percent the same, and whether it stays."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"), 3, 85)

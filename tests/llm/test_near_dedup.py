@@ -26,10 +26,10 @@ def test_equals_brute_force(documents):
     vocabulary = ["".join(pick.choices("abcdeé", k=4)) for _ in range(300)]
     texts = []
     for _ in range(12):
-        base = pick.choices(vocabulary, k=pick.randint(4, 150))
+        base = pick.choices(vocabulary, k=pick.choice([600, pick.randint(4, 150), pick.randint(4, 150)]))
         for _ in range(pick.randint(1, 14)):
             copy = list(base)
-            for _ in range(pick.randint(0, 7)):
+            for _ in range(pick.randint(0, max(7, len(copy) // 25))):
                 copy[pick.randrange(len(copy))] = pick.choice(vocabulary)
             texts.append(pick.choice([" ", "\n"]).join(copy))
     texts += [None, "", " ", "one", "ONE", "one two", "two one", texts[0].upper(), texts[3], texts[3]]
