@@ -53,11 +53,11 @@ DESCRIPTION_PARTS = (
     (" ", "service_description_1", "Leistungsbeschreibung1"),
 )
 
-# Billing-currency amount, its sales-currency fallback, and their raw headers.
+# Billing-currency amount, its sales-currency fallback, and the raw headers that one file must list for it.
 FALLBACK_PAIRS = (
-    ("net_bc", "net_sc", "Netto(AbrW)", "Netto(VerkW)"),
-    ("vat_bc", "vat_sc", "MwSt(AbrW)", "MwSt(VerkW)"),
-    ("gross_bc", "gross_sc", "Brutto(AW)", "Brutto(VW)"),
+    ("net_bc", "net_sc", ("Netto(AbrW)", "Netto(VerkW)")),
+    ("vat_bc", "vat_sc", ("MwSt(AbrW)", "MwSt(VerkW)")),
+    ("gross_bc", "gross_sc", ("Brutto(AW)", "Brutto(VW)")),
 )
 
 AMOUNT_STYLE = {"hotel_invoice": "comma", "hotel_expense": "grouped"}
@@ -66,7 +66,7 @@ AMOUNT_STYLE = {"hotel_invoice": "comma", "hotel_expense": "grouped"}
 # Optional raw headers whose presence changes how lines are booked.
 OPTIONAL_HEADERS = (
     "Positionsnummer", "Name", "Leistungsbeschreibung1", "Projektnummer",
-    "Netto(AbrW)", "Netto(VerkW)", "MwSt(AbrW)", "MwSt(VerkW)", "Brutto(AW)", "Brutto(VW)",
+    *[both for *_, both in FALLBACK_PAIRS],
 )
 
 
@@ -93,7 +93,7 @@ def description_parts(feed: FeedLines, values: dict[str, Column] | None = None):
 def with_amounts(feed: FeedLines) -> DataFrame:
     """Parsed amounts and rate; expense billing amounts fall back to sales currency.
 
-    A pair falls back only when some file lists both of its headers. The
+    A pair falls back only when one file lists both of its headers. The
     sales value is taken unchanged: there is no exchange rate.
     """
     style = AMOUNT_STYLE[feed.feed]
@@ -102,9 +102,8 @@ def with_amounts(feed: FeedLines) -> DataFrame:
     for bc in ("net_bc", "vat_bc", "gross_bc", "vat_rate"):
         cols[bc] = parse_amount(F.col(bc), style)
     if feed.feed == "hotel_expense":
-        for bc, sc, raw_bc, raw_sc in FALLBACK_PAIRS:
-            both = feed.flag(raw_bc) & feed.flag(raw_sc)
-            cols[bc] = F.coalesce(cols[bc], F.when(both, parse_amount(F.col(sc), style)))
+        for bc, sc, both in FALLBACK_PAIRS:
+            cols[bc] = F.coalesce(cols[bc], F.when(feed.flag(both), parse_amount(F.col(sc), style)))
     return df.withColumns(cols)
 
 

@@ -136,13 +136,13 @@ def receipt_references(expense_lines: DataFrame) -> DataFrame:
 
 
 def expense_currency_fallback(expense_lines: DataFrame, files: DataFrame) -> DataFrame:
-    present = feed_headers(files, "hotel_expense")
+    present = feed_headers(files, "hotel_expense", [both for *_, both in FALLBACK_PAIRS])
     cols = [c for pair in FALLBACK_PAIRS for c in pair[:2]]
     df = distinct_lines(expense_lines, cols)
     out = []
-    for bc, sc, raw_bc, raw_sc in FALLBACK_PAIRS:
+    for bc, sc, both in FALLBACK_PAIRS:
         value = parse_grouped_amount(F.col(bc))
-        if raw_bc in present and raw_sc in present:
+        if both in present:
             value = F.coalesce(value, parse_grouped_amount(F.col(sc)))
         out.append(value.alias(bc))
     return df.select("file_id", "line_no", *out)

@@ -403,8 +403,8 @@ def lines_without_invoice(line_tables: dict[str, DataFrame], files: DataFrame) -
         cols = [key, amount_col]
         amount = parse_amount(F.col(amount_col), style)
         if feed == "hotel_expense":
-            present = feed_headers(files, feed)
-            if "Netto(AbrW)" in present and "Netto(VerkW)" in present:
+            both = ("Netto(AbrW)", "Netto(VerkW)")
+            if both in feed_headers(files, feed, [both]):
                 cols.append("net_sc")
                 amount = F.coalesce(amount, parse_amount(F.col("net_sc"), style))
         df = distinct_lines(line_tables[feed], cols).where(F.col(key).isNull())

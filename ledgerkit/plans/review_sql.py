@@ -54,9 +54,10 @@ def _tax_code(rate: str) -> str:
     return f"CASE {rate} WHEN 19 THEN 'SP' WHEN 7 THEN 'PL' ELSE 'ZE' END"
 
 
-def _has(feed: str, header: str) -> str:
-    return (f"(SELECT coalesce(bool_or(list_contains(header, '{header}')), false) "
-            f"FROM feed_files WHERE feed = '{feed}')")
+def _has(feed: str, *headers: str) -> str:
+    """Whether one file of the feed lists all of the headers."""
+    listed = " AND ".join(f"list_contains(header, '{h}')" for h in headers)
+    return f"(SELECT coalesce(bool_or({listed}), false) FROM feed_files WHERE feed = '{feed}')"
 
 
 def _signal(t: str, s: str) -> str:
@@ -114,9 +115,9 @@ WHERE action_no IS NOT NULL AND action_no NOT IN ({NULL_TOKENS_SQL})
 EXPENSE_CURRENCY_FALLBACK_SQL = f"""
 WITH l AS ({_clean('hotel_expense_lines')})
 SELECT file_id, line_no,
-  coalesce({_grouped('net_bc')}, CASE WHEN {_has('hotel_expense', 'Netto(AbrW)')} AND {_has('hotel_expense', 'Netto(VerkW)')} THEN {_grouped('net_sc')} END) AS net_bc,
-  coalesce({_grouped('vat_bc')}, CASE WHEN {_has('hotel_expense', 'MwSt(AbrW)')} AND {_has('hotel_expense', 'MwSt(VerkW)')} THEN {_grouped('vat_sc')} END) AS vat_bc,
-  coalesce({_grouped('gross_bc')}, CASE WHEN {_has('hotel_expense', 'Brutto(AW)')} AND {_has('hotel_expense', 'Brutto(VW)')} THEN {_grouped('gross_sc')} END) AS gross_bc
+  coalesce({_grouped('net_bc')}, CASE WHEN {_has('hotel_expense', 'Netto(AbrW)', 'Netto(VerkW)')} THEN {_grouped('net_sc')} END) AS net_bc,
+  coalesce({_grouped('vat_bc')}, CASE WHEN {_has('hotel_expense', 'MwSt(AbrW)', 'MwSt(VerkW)')} THEN {_grouped('vat_sc')} END) AS vat_bc,
+  coalesce({_grouped('gross_bc')}, CASE WHEN {_has('hotel_expense', 'Brutto(AW)', 'Brutto(VW)')} THEN {_grouped('gross_sc')} END) AS gross_bc
 FROM l
 """
 
@@ -402,7 +403,7 @@ SELECT 'hotel_invoice', count(*), coalesce(sum({_comma('net_bc')}), 0)::DECIMAL(
 FROM i WHERE invoice_number IS NULL
 UNION ALL
 SELECT 'hotel_expense', count(*),
-  coalesce(sum(coalesce({_grouped('net_bc')}, CASE WHEN {_has('hotel_expense', 'Netto(AbrW)')} AND {_has('hotel_expense', 'Netto(VerkW)')} THEN {_grouped('net_sc')} END)), 0)::DECIMAL(28,4)
+  coalesce(sum(coalesce({_grouped('net_bc')}, CASE WHEN {_has('hotel_expense', 'Netto(AbrW)', 'Netto(VerkW)')} THEN {_grouped('net_sc')} END)), 0)::DECIMAL(28,4)
 FROM e WHERE invoice_number IS NULL
 """
 
@@ -473,9 +474,9 @@ inv AS (
 e AS ({clean_lines_sql('hotel_expense_lines', 'hotel_expense')}),
 ep AS (
   SELECT invoice_number,
-    coalesce({_grouped('net_bc')}, CASE WHEN {_has('hotel_expense', 'Netto(AbrW)')} AND {_has('hotel_expense', 'Netto(VerkW)')} THEN {_grouped('net_sc')} END) AS net,
-    coalesce({_grouped('vat_bc')}, CASE WHEN {_has('hotel_expense', 'MwSt(AbrW)')} AND {_has('hotel_expense', 'MwSt(VerkW)')} THEN {_grouped('vat_sc')} END) AS vat,
-    coalesce({_grouped('gross_bc')}, CASE WHEN {_has('hotel_expense', 'Brutto(AW)')} AND {_has('hotel_expense', 'Brutto(VW)')} THEN {_grouped('gross_sc')} END) AS gross
+    coalesce({_grouped('net_bc')}, CASE WHEN {_has('hotel_expense', 'Netto(AbrW)', 'Netto(VerkW)')} THEN {_grouped('net_sc')} END) AS net,
+    coalesce({_grouped('vat_bc')}, CASE WHEN {_has('hotel_expense', 'MwSt(AbrW)', 'MwSt(VerkW)')} THEN {_grouped('vat_sc')} END) AS vat,
+    coalesce({_grouped('gross_bc')}, CASE WHEN {_has('hotel_expense', 'Brutto(AW)', 'Brutto(VW)')} THEN {_grouped('gross_sc')} END) AS gross
   FROM e WHERE invoice_number IS NOT NULL
 ),
 exp AS (

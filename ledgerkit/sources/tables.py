@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +61,8 @@ class FeedLines:
         """Names of the per-scope presence columns (empty without a scope)."""
         return [flag_column(h, self.flags) for h in self.flags] if self.scope else []
 
-    def flag(self, raw_header: str) -> Column:
-        """Whether the files in scope list ``raw_header``, as a column."""
+    def flag(self, raw_header: str | tuple[str, ...]) -> Column:
+        """Whether some file in scope lists ``raw_header`` (of a tuple: all of them), as a column."""
         if not self.scope:
             return F.lit(raw_header in self.present)
         if raw_header not in self.flags:
@@ -68,19 +70,27 @@ class FeedLines:
         return F.col(flag_column(raw_header, self.flags))
 
 
-def flag_column(raw_header: str, flags) -> str:
+def flag_column(raw_header: str | tuple[str, ...], flags) -> str:
     return f"_has_{list(flags).index(raw_header)}"
 
 
-def feed_headers(files: DataFrame, feed: str) -> frozenset:
-    """Raw header names listed by any file of the feed (a small vocabulary)."""
-    rows = (
-        files.where(F.col("feed") == feed)
-        .select(F.explode("header").alias("h"))
-        .distinct()
-        .collect()
-    )
-    return frozenset(r["h"] for r in rows)
+def _lists(raw_header: str | tuple[str, ...]) -> Column:
+    """Whether a file's header lists the name, or every name of a tuple."""
+    names = (raw_header,) if isinstance(raw_header, str) else raw_header
+    return reduce(and_, [F.array_contains("header", name) for name in names])
+
+
+def feed_headers(files: DataFrame, feed: str, together: Sequence[tuple[str, ...]] = ()) -> frozenset:
+    """Raw header names listed by any file of the feed (a small vocabulary).
+
+    A tuple of ``together`` is among them if one file lists all of its names.
+    """
+    of_feed = files.where(F.col("feed") == feed)
+    names = frozenset(r["h"] for r in of_feed.select(F.explode("header").alias("h")).distinct().collect())
+    if not together:
+        return names
+    found = of_feed.agg(*[F.max(_lists(group)).alias(str(k)) for k, group in enumerate(together)]).first()
+    return names | {group for group, listed in zip(together, found) if listed}
 
 
 def require_headers(feed: str, present: Iterable[str]) -> None:
@@ -126,7 +136,7 @@ def _scoped_flags(files: DataFrame, feed: str, scope: Sequence[str], flags) -> D
     """Per scope value: one boolean per flagged header, true if any file lists it."""
     register = file_register(files, feed, scope, with_header=True)
     return register.groupBy(*scope).agg(*[
-        F.max(F.array_contains("header", h)).alias(flag_column(h, flags)) for h in flags
+        F.max(_lists(h)).alias(flag_column(h, flags)) for h in flags
     ])
 
 
@@ -140,7 +150,7 @@ def feed_lines(
     chunk_lines: int = CHUNK_LINES,
     check_required: bool = True,
     present: frozenset | None = None,
-    flags: Sequence[str] = (),
+    flags: Sequence[str | tuple[str, ...]] = (),
 ) -> FeedLines:
     """Distinct lines of ``feed`` with their upload order.
 
@@ -152,7 +162,8 @@ def feed_lines(
     if present is None:
         # The header vocabulary is needed to check required headers and to
         # decide optional parts; skip the job when neither applies.
-        present = feed_headers(files, feed) if (check_required or flags) else frozenset()
+        together = [h for h in flags if isinstance(h, tuple)]
+        present = feed_headers(files, feed, together) if (check_required or flags) else frozenset()
     if check_required:
         if scope:
             require_headers_per_scope(files, feed, scope)
