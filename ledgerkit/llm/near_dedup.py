@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.repeats import pack_sorted
-from ledgerkit.llm.words import Words, find_words, mix, slices, unpack, windows
+from ledgerkit.llm.repeats import pack_sorted, unpack_sorted
+from ledgerkit.llm.words import Words, find_words, mix, slices, windows
 from ledgerkit.session import scratch_path, ship_package
 
 COORDINATES = 32
@@ -90,32 +90,24 @@ def _sets(size: int):
     return run
 
 
-def _sketches(size: int):
-    """The smallest ``SKETCH`` shingle hashes of each text; 32 bits of each are kept."""
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest ``SKETCH`` shingle hashes of each set; 32 bits of each are kept."""
+    for batch in batches:
+        values = ((unpack_sorted(x) >> np.uint64(16)).astype(np.uint32).view(np.int32) ^ np.int32(-(1 << 31)) for x in batch["shingles"])  # keeps the order
+        yield pa.record_batch([batch["id"], pa.array([np.unique(x)[:SKETCH] for x in values], pa.list_(pa.int32()))], ["id", "sketch"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in slices(batch["text"]):
-                hashes, first = _shingles(find_words(batch["text"][start:stop], lower=True), size)
-                values = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32) ^ np.int32(-(1 << 31))  # keeps the order
-                lowest = [np.unique(values[a:b])[:SKETCH] for a, b in zip(first[:-1], first[1:])]
-                yield pa.record_batch([batch["id"][start:stop], pa.array(lowest, pa.list_(pa.int32()))], ["id", "sketch"])
 
-    return run
-
-
-def _own_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``own``: how many of a document's shingles no other of ``docs`` has."""
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``id`` and ``own``: how many of a set's shingles no other of ``sets`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch["text"]):
-                hashes, first = _shingles(find_words(batch["text"][start:stop], lower=True), size)
-                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
-                ids = batch["id"][start:stop].take(pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets])))
-                yield pa.record_batch([ids, pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+            for start, stop in slices(batch["shingles"]):
+                hashes = [unpack_sorted(x) for x in batch["shingles"][start:stop]]
+                ids = batch["id"][start:stop].take(pa.array(np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])))
+                yield pa.record_batch([ids, pa.array(np.concatenate(hashes).view(np.int64))], ["id", "shingle"])
 
-    shingles = docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingle long")
+    shingles = sets.mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, shingle long")
     once = shingles.groupBy("shingle").agg(F.count("*").alias("often"), F.min("id").alias("id")).where("often = 1")
     return once.groupBy("id").agg(F.count("*").alias("own"))
 
@@ -127,8 +119,7 @@ def _similar(percent: int):
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for row, (a, b) in enumerate(zip(batch["one"], batch["two"])):
-                one, two = unpack(a.as_buffer()), unpack(b.as_buffer())
-                both = np.sort(np.concatenate([np.cumsum(one, dtype=np.uint64), np.cumsum(two, dtype=np.uint64)]))
+                both = np.sort(np.concatenate([unpack_sorted(a), unpack_sorted(b)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep[row] = 100 * shared >= percent * (len(both) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
@@ -188,12 +179,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     postings = _written(prefixes.select("id", "weight", "x.posting"))
     signatures = classes.select("id", "n", "signature").join(postings.select("id").distinct(), "id", "left_semi")
     signatures = _written(signatures)
+    # Texts are moved once; all that follows works on the packed sets of documents that meet another.
+    sets = docs.join(signatures.select("id"), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles binary")
+    sets = _written(sets.dropDuplicates(["id"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = _written(pairs)
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = docs.join(needed, "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles binary").dropDuplicates(["id"])
-        sets = _written(sets)
         both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
         return both.select("a", "b", "one", "two").mapInArrow(_similar(percent), f"a {id_type}, b {id_type}")
 
@@ -209,11 +199,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     placed = postings.join(groups, "id", "left").select("posting", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting")
     open_ = _written(placed.join(apart, "posting"))
-    left = docs.join(open_.select("id").distinct(), "id", "left_semi")
-    own = _own_shingles(left, size)
+    left = sets.join(open_.select("id").distinct(), "id", "left_semi")
+    own = _own_shingles(left)
     # What two documents share is at most what either shares with any other.
     able = signatures.join(own, "id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))).where(100 * F.col("most") >= percent * F.col("n"))
-    sketches = left.mapInArrow(_sketches(size), f"id {id_type}, sketch array<int>").dropDuplicates(["id"])
+    sketches = left.mapInArrow(_sketches, f"id {id_type}, sketch array<int>")
     under = open_.groupBy("id", "component").agg(F.collect_set("posting").alias("under"))
     able = _written(under.join(able, "id").join(sketches, "id").select("component", "id", "n", "most", "signature", "sketch", "under"))
     side = lambda id_, k: able.select(F.explode("under").alias("posting"), *[F.col(c).alias(x) for c, x in zip(able.columns, (f"c{k}", id_, f"n{k}", f"m{k}", f"s{k}", f"k{k}", f"u{k}"))])
@@ -222,7 +212,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     reach = 100 * most >= percent * (F.col("n1") + F.col("n2") - most)
     first = one["posting"] == F.array_min(F.array_intersect("u1", "u2"))
     pairs = one.join(two, (one["posting"] == two["posting"]) & (F.col("c1") < F.col("c2")) & reach & first & _may_link(percent) & _alike(percent)).select("a", "b")
-    more = confirmed(pairs.join(stars, ((pairs["a"] == stars["a"]) & (pairs["b"] == stars["b"])), "left_anti"))
+    more = confirmed(_written(pairs.join(stars, ((pairs["a"] == stars["a"]) & (pairs["b"] == stars["b"])), "left_anti")))
     groups = components(links.union(more))
     members = classes.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     out = marked.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("print")).alias("print")).join(members, "print", "left")
