@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.legs import ORDER_COLUMNS, PAYABLE_LEG, TAX_LEG, visible
+from .operators.legs import JOURNAL_HEADINGS, ORDER_COLUMNS, PAYABLE_LEG, TAX_LEG, visible
 from .operators.positions import head, slice_rows, tail
 from .plans import audits
 from .plans import card as card_plan
@@ -552,7 +552,7 @@ def journal_export(spark: SparkSession, base_dir: str, rows_per_book: int = SHEE
     for feed in FEEDS:
         folder = f"{root}/{feed}"
         export_workbooks(_journal(spark, base_dir, feed), folder, files_plan.SHEETS[feed], _order(),
-                         rows_per_book=rows_per_book)
+                         headings=JOURNAL_HEADINGS, rows_per_book=rows_per_book)
         for path in sorted(glob.glob(os.path.join(folder, "*.xlsx"))):
             rows.append((feed, files_plan.SHEETS[feed], path, os.path.getsize(path)))
     return spark.createDataFrame(rows, "feed string, sheet string, path string, bytes bigint")
@@ -590,25 +590,28 @@ def daily_hotel_expense_journals(spark: SparkSession, base_dir: str) -> DataFram
 # ---------------------------------------------------------------- streams
 
 
-def _stream(spark, base_dir, feed):
-    """Run the feed's journal stream over the tables until caught up."""
-    state = scratch_path(spark, f"{feed}_journal_stream")
-    return run_until_caught_up(spark, base_dir, feed, state)
+def _stream(spark, base_dir, feed, state_dir):
+    """Run the feed's journal stream over the tables until caught up.
 
+    A run with an earlier run's ``state_dir`` resumes where that one stopped;
+    without one, a fresh folder is taken and everything is read.
+    """
+    return run_until_caught_up(spark, base_dir, feed, state_dir or scratch_path(spark, f"{feed}_journal_stream"))
 
-def card_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def card_journal_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Card journal kept current by a restartable stream over arriving lines and files."""
-    return _stream(spark, base_dir, "card")
+    return _stream(spark, base_dir, "card", state_dir)
 
 
-def hotel_invoice_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def hotel_invoice_journal_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hotel invoice journal kept current by a restartable stream."""
-    return _stream(spark, base_dir, "hotel_invoice")
+    return _stream(spark, base_dir, "hotel_invoice", state_dir)
 
 
-def hotel_expense_journal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def hotel_expense_journal_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hotel expense journal kept current by a restartable stream."""
-    return _stream(spark, base_dir, "hotel_expense")
+    return _stream(spark, base_dir, "hotel_expense", state_dir)
 
 
 # ---------------------------------------------------------------- audits

@@ -30,6 +30,23 @@ JOURNAL_TYPES = (
     ("supid", "bigint"),
 )
 
+#: Headings of the journal columns in delivered workbooks.
+JOURNAL_HEADINGS = {
+    "account_code": "Account Code",
+    "cost_centre": "Cost Centre",
+    "project_no": "Project No",
+    "activity_code": "Activity Code",
+    "invoice_no": "Invoice No",
+    "invoice_date": "Invoice Date",
+    "receipt_date": "Receipt Date",
+    "cur_amount": "Cur_amount",
+    "amount": "Amount",
+    "description": "Description",
+    "tax_code": "Tax Code",
+    "posting_type": "Posting type",
+    "supid": "SUPID",
+}
+
 # Hidden ordering columns: leg (0 payable, 1 tax, 2 detail), header key
 # (raw invoice number), and the detail line's upload order.
 ORDER_TYPES = (("_leg", "int"), ("_key", "string"), ("_seq", "bigint"), ("_line", "bigint"))

@@ -1,5 +1,7 @@
 """Uploads and CSV files of unusual size and layout."""
 
+import datetime as dt
+
 import pytest
 
 from ledgerkit.functions.numbers import strict_whole_number
@@ -33,6 +35,12 @@ def test_control_characters_are_escaped():
     assert "a_x0001_b" in cell_xml("a\x01b")
 
 
+def test_days_are_date_cells():
+    days = {dt.date(1900, 1, 1): 1, dt.date(1900, 2, 28): 59, dt.date(1900, 3, 1): 61, dt.date(2024, 1, 1): 45292}
+    assert {d: cell_xml(d) for d in days} == {d: f'<c s="1"><v>{n}</v></c>' for d, n in days.items()}
+    assert "1899-12-31" in cell_xml(dt.date(1899, 12, 31))
+
+
 def test_too_long_account_fails(spark):
     frame = spark.createDataFrame([("99999999999999999999",)], "account string")
     with pytest.raises(Exception, match="invalid code"):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -11,12 +13,13 @@ from ledgerkit import jobs
 from ledgerkit.operators.legs import visible
 from ledgerkit.plans import hotel as hotel_plan
 from ledgerkit.plans.files import files_to_journal, scan_uploads, scanned_tables
+from ledgerkit.sinks.workbook import read_workbook_rows
 from ledgerkit.sources.tables import read_table, upload_day
-from ledgerkit.streaming.journals import run_until_caught_up
+from ledgerkit.streaming.journals import run_until_caught_up, start_journal_stream
 
 
 def _write(df, path):
-    df.toPandas().to_parquet(path, coerce_timestamps="us", allow_truncated_timestamps=True)
+    pq.write_table(df.toArrow(), path)
 
 
 def _split_source(spark, base, feed_table, out, parts):
@@ -30,30 +33,30 @@ def _split_source(spark, base, feed_table, out, parts):
     return files
 
 
-def test_stream_restart_converges_to_batch_journal(spark, small_dir, scratch):
+@pytest.mark.parametrize("feed", ["card", "hotel_invoice", "hotel_expense"])
+def test_stream_restart_converges_to_batch_journal(spark, small_dir, scratch, feed):
     source = os.path.join(scratch, "source")
-    files = _split_source(spark, small_dir, "hotel_invoice_lines", source, 3)
+    files = _split_source(spark, small_dir, f"{feed}_lines", source, 3)
     state = os.path.join(scratch, "state")
     # First run sees two line files and no registrations: nothing can be booked yet.
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
-    os.replace(os.path.join(source, "hotel_invoice_lines-02.parquet"),
-               os.path.join(staged, "hotel_invoice_lines-02.parquet"))
-    run_first = run_until_caught_up  # same entry point for every restart
-    try:
-        run_first(spark, source, "hotel_invoice", state, max_files_per_trigger=1)
-    except Exception:
-        pass  # no journal is published before any file is registered
+    os.replace(os.path.join(source, f"{feed}_lines-02.parquet"),
+               os.path.join(staged, f"{feed}_lines-02.parquet"))
+    first = start_journal_stream(spark, source, feed, state, max_files_per_trigger=1)
+    first.awaitTermination()
+    assert first.exception() is None
+    assert not os.path.exists(os.path.join(state, "journal"))
     # Registrations arrive (with a repeated delivery of a line file), then the rest.
     _write(files, os.path.join(source, "feed_files.parquet"))
-    os.replace(os.path.join(staged, "hotel_invoice_lines-02.parquet"),
-               os.path.join(source, "hotel_invoice_lines-02.parquet"))
-    _write(read_table(spark, small_dir, "hotel_invoice_lines").limit(50),
-           os.path.join(source, "hotel_invoice_lines-99.parquet"))
-    streamed = run_until_caught_up(spark, source, "hotel_invoice", state, max_files_per_trigger=2)
+    os.replace(os.path.join(staged, f"{feed}_lines-02.parquet"),
+               os.path.join(source, f"{feed}_lines-02.parquet"))
+    _write(read_table(spark, small_dir, f"{feed}_lines").limit(50),
+           os.path.join(source, f"{feed}_lines-99.parquet"))
+    streamed = run_until_caught_up(spark, source, feed, state, max_files_per_trigger=2)
     # A restart with nothing new changes nothing.
-    again = run_until_caught_up(spark, source, "hotel_invoice", state)
-    batch = jobs.hotel_invoice_journal(spark, small_dir)
+    again = run_until_caught_up(spark, source, feed, state)
+    batch = getattr(jobs, f"{feed}_journal")(spark, small_dir)
     expected = sorted(oracle.rows_of_spark(batch), key=repr)
     assert sorted(oracle.rows_of_spark(streamed), key=repr) == expected
     assert sorted(oracle.rows_of_spark(again), key=repr) == expected
@@ -61,6 +64,21 @@ def test_stream_restart_converges_to_batch_journal(spark, small_dir, scratch):
     assert 1 <= len(versions) <= 2  # superseded versions of the run are removed
 
 
+def test_stream_reads_folders_and_waits_for_headers(spark, small_dir, scratch):
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    read_table(spark, small_dir, "hotel_invoice_lines").repartition(2).write.parquet(f"{source}/hotel_invoice_lines.parquet")
+    files = read_table(spark, small_dir, "feed_files")
+    files.withColumn("header", F.slice("header", 1, 1)).write.parquet(f"{source}/feed_files.parquet")
+    with pytest.raises(ValueError, match="lack required columns"):
+        jobs.hotel_invoice_journal_stream(spark, source, state)
+    # A file without lines brings the missing headers.
+    late = files.where("feed = 'hotel_invoice'").limit(1).withColumn("file_id", F.lit(10**9).cast("long"))
+    late.write.mode("append").parquet(f"{source}/feed_files.parquet")
+    streamed = jobs.hotel_invoice_journal_stream(spark, source, state)
+    batch = jobs.hotel_invoice_journal(spark, small_dir)
+    assert sorted(oracle.rows_of_spark(streamed), key=repr) == sorted(oracle.rows_of_spark(batch), key=repr)
+
+
 def test_daily_journals_equal_separate_runs(spark, small_dir):
     daily = jobs.daily_hotel_expense_journals(spark, small_dir)
     files = read_table(spark, small_dir, "feed_files").withColumn("day", upload_day(F.col("uploaded_at")))
@@ -102,4 +120,6 @@ def test_files_to_journal_equals_journal_of_scanned_lines(spark, small_dir, scra
     assert run.counts["total_entries"] == got.count()
     assert run.counts["payable_entries"] + run.counts["tax_entries"] + run.counts["detail_entries"] == got.count()
     books = [f for f in os.listdir(run.workbooks_path) if f.endswith(".xlsx")]
-    assert books
+    cells = read_workbook_rows(os.path.join(run.workbooks_path, books[0]))
+    assert cells[0] == ["Account Code", "Cost Centre", "Project No", "Activity Code", "Invoice No", "Invoice Date",
+                        "Cur_amount", "Amount", "Description", "Tax Code", "Posting type", "SUPID"]
