@@ -531,8 +531,8 @@ def hotel_expense_files_to_journal(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def clean_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wide card export with English headers and without empty columns."""
-    return files_plan.clean_feed(spark, _t(spark, base_dir, "feed_text"))
+    """All German exports with English headers and without empty columns."""
+    return files_plan.clean_feeds(spark, _t(spark, base_dir, "feed_text"))
 
 
 def cleaned_feed_export(spark: SparkSession, base_dir: str) -> DataFrame:

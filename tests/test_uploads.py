@@ -7,6 +7,7 @@ import os
 
 from ledgerkit.sinks.workbook import export_workbooks, read_workbook_rows
 from ledgerkit.sources.uploads import header_frame, record_frame
+from ledgerkit import jobs
 from ledgerkit.plans.files import clean_feed
 
 # Made-up hotel invoice exports for the test. The second file reorders the
@@ -68,6 +69,27 @@ def test_cleaner_translates_and_drops_empty_columns(spark):
     assert sorted(tuple(r) for r in df.collect()) == [(9, 1, "KS 1", "S", "LH"), (9, 2, "KS 2", None, None)]
 
 
+def test_cleaner_takes_every_german_layout(spark, scratch):
+    # Made-up exports: a column named like one of the cleaner's own, one empty in a single layout, and one empty in all.
+    files = [
+        (1, "hotel_invoice", "Rechnungsnummer;Name;Leer\r\n1;Weber;\r\n"),
+        (2, "hotel_expense", "Beleg;Rechnungsnummer;Feed;Name\r\nB1;2;f;\r\n"),
+        (3, "card_export", "Rechnungsnummer;Leer;A.I.D.A Nummer\r\n3;;7\r\n"),
+        (4, "card", "Invoice No\r\n4\r\n"),
+    ]
+    rows = [(i, feed, "x.csv", i, text.encode("iso8859_15")) for i, feed, text in files]
+    schema = "file_id bigint, feed string, file_name string, upload_seq bigint, content binary"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/feed_text.parquet")
+    for job in (jobs.clean_feed, jobs.cleaned_feed_export):
+        got = {r["file_id"]: {k: v for k, v in r.asDict().items() if v is not None} for r in job(spark, scratch).collect()}
+        assert got == {
+            1: {"feed": "hotel_invoice", "file_id": 1, "record_no": 1, "Invoice Number": "1", "Name": "Weber"},
+            2: {"feed": "hotel_expense", "file_id": 2, "record_no": 1, "Invoice Number": "2", "Receipt": "B1", "Feed (2)": "f"},
+            3: {"feed": "card_export", "file_id": 3, "record_no": 1, "Invoice Number": "3", "A.I.D.A Number": "7"},
+        }
+        assert "Leer" not in job(spark, scratch).columns
+
+
 def test_workbook_round_trip(spark, scratch):
     rows = [(i, f"text {i} & <€>", dt.date(2024, 1, 1 + i % 28)) for i in range(25)]
     df = spark.createDataFrame(rows, "n bigint, t string, d date")
