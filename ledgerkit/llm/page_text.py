@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.session import ship_package
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>")
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -28,15 +28,20 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog"}
 _ASIDE_NAME = re.compile(r"(?:^|[\s_\-\"'=])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?=[\s_\-\"']|$)", re.I)
 _MAIN = {"article", "main"}
+#: Elements whose names describe the layout of the page, as in ``<body class="right-sidebar">``.
+_WHOLE = {"html", "head", "body"} | _MAIN
 _WHITE = re.compile(r"\s+")
 
 
-def page_lines(source: str | None) -> tuple[list[str], list[str]]:
-    """Text lines of the page's article, and other lines that no markup rules out."""
+def page_lines(source: str | None, by_name: bool = True) -> tuple[list[str], list[str]]:
+    """Text lines of the page's article, and other lines that no markup rules out.
+
+    If class and id words rule out all text, they describe the layout and don't count.
+    """
     lines: tuple[list[str], list[str]] = ([], [])
     text: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, and whether text in it is aside or main
-    aside = main = False
+    open_: list[tuple[str, int, bool]] = []  # element, and whether text around it is aside or main
+    aside, main, named_aside = 0, False, False  # aside: 1 by name, 2 by element
 
     def end_line() -> None:
         line = _WHITE.sub(" ", html.unescape("".join(text))).strip()
@@ -45,7 +50,7 @@ def page_lines(source: str | None) -> tuple[list[str], list[str]]:
         text.clear()
 
     at = 0
-    source = _HIDDEN.sub("", source or "")
+    source = _HIDDEN.sub("", source or "")  # what is left of a head has no text, so it needs no end tag
     for tag in _TAG.finditer(source):
         text.append(source[at : tag.start()])
         at = tag.end()
@@ -65,13 +70,17 @@ def page_lines(source: str | None) -> tuple[list[str], list[str]]:
             open_.append((name, aside, main))
             named = " ".join(re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", tag[3], re.I))
             # An article's own header is part of it.
-            ruled = name in _ASIDE and not (name == "header" and main) or bool(named and _ASIDE_NAME.search(named))
+            ruled = 2 if name in _ASIDE and not (name == "header" and main) else 0
+            if not ruled and by_name and named and name not in _WHOLE and _ASIDE_NAME.search(named):
+                ruled, named_aside = 1, True
             if ruled and not aside:
                 end_line()
-            aside, main = aside or ruled, main or name in _MAIN
+            # A name around the page's main element describes the layout.
+            aside = 0 if name == "main" and aside == 1 else max(aside, ruled)
+            main = main or name in _MAIN
     text.append(source[at:])
     end_line()
-    return lines
+    return page_lines(source, by_name=False) if named_aside and not any(lines) else lines
 
 
 def without_shared(lines: list[str], other: list[str]) -> list[str]:

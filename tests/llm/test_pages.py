@@ -22,6 +22,15 @@ def test_article_and_neighbour(spark):
     assert page_text.extract_text(pages.limit(0)).collect() == []
 
 
+def test_layout_names_and_open_heads_keep_the_article():
+    article = "<article class='post share'><p>Text</p><div class='share'>Send</div></article>"
+    for page in (f"<html class='no-sidebar'><body class='right-sidebar'><nav>Menu</nav>{article}", f"<body><main id='menu'>{article}</main>",
+                 f"<body><div class='has-sidebar'><main>{article}</main><div>Next</div></div>",
+                 "<body><div class='has-sidebar'><article>Text</article></div><footer>X</footer>",
+                 f"<head><title>T</title><meta charset='utf-8'><body>{article}", f"<head><title>T</title><style>p{{}}</style>{article}"):
+        assert page_text.page_lines(page) == (["Text"], []), page
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     pick = random.Random(1)
     for _ in range(300):
