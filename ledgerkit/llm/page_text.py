@@ -1,9 +1,10 @@
 """Extract the main text of web pages by markup and by comparison with a neighbour page.
 
-Pages lie in order of host and path, so the page before is the nearest by URL.
+In order of host and path, the nearest page by URL is the one before or after.
 Lines that both pages have in the same order, found as a longest common
-subsequence, belong to the site and not to the page. A page that marks its
-article needs no comparison: its text is all of the article.
+subsequence, belong to the site and not to the page. Equal pages say nothing
+about each other, so the nearest page that differs is taken. A page that marks
+its article needs no comparison: its text is all of the article.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ import html
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerkit.session import ship_package
+from ledgerkit.session import checkpoint_dir, ship_package
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>")
@@ -31,6 +36,8 @@ _MAIN = {"article", "main"}
 #: Elements whose names describe the layout of the page, as in ``<body class="right-sidebar">``.
 _WHOLE = {"html", "head", "body"} | _MAIN
 _WHITE = re.compile(r"\s+")
+#: Text that a task hands on at once.
+PIECE_CHARS = 1 << 24
 
 
 def page_lines(source: str | None, by_name: bool = True) -> tuple[list[str], list[str]]:
@@ -83,14 +90,14 @@ def page_lines(source: str | None, by_name: bool = True) -> tuple[list[str], lis
     return page_lines(source, by_name=False) if named_aside and not any(lines) else lines
 
 
-def without_shared(lines: list[str], other: list[str]) -> list[str]:
-    """``lines`` without a longest common subsequence with ``other``."""
+def without_shared(lines: list[str], other: list, keys: list | None = None) -> list[str]:
+    """``lines`` without a longest common subsequence with ``other``, which holds lines or, if ``keys`` are given, keys of lines."""
     places = defaultdict(list)
     for k, line in enumerate(other):
         places[line].append(k)
     ends: list[int] = []  # where in ``other`` the best subsequence of each length ends
     links: list[tuple | None] = []
-    for i, line in enumerate(lines):
+    for i, line in enumerate(lines if keys is None else keys):
         for k in reversed(places.get(line, ())):
             length = bisect_left(ends, k)
             link = (i, links[length - 1] if length else None)
@@ -103,41 +110,132 @@ def without_shared(lines: list[str], other: list[str]) -> list[str]:
     return [line for i, line in enumerate(lines) if i not in shared]
 
 
+class Run(NamedTuple):
+    """Pages with equal lines that follow each other within a host."""
+
+    host: str | None
+    digest: int
+    first: str  # path of the first page
+    last: str
+    keys: list[int]  # hashes of the lines
+
+    def differing(self, near: Iterable[Run]) -> Run | None:
+        """The first of ``near`` with other lines, if it's of the same host."""
+        other = next((r for r in near if (r.host, r.digest) != (self.host, self.digest)), None)
+        return other if other and other.host == self.host else None
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Run, list[str], list[tuple]]]:
+    """Each run with its lines and the id, URL and path of its pages."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (host, digest), equal in groupby(rows, lambda r: (r["host"], r["digest"])):
+        top = next(equal)
+        pages = [(r["id"], r["url"], r["path"] or "") for r in chain([top], equal)]
+        yield Run(host, digest, pages[0][2], pages[-1][2], top["keys"]), top["lines"], pages
+
+
+def runs_outside(parts: Iterable[tuple[int, list[Run]]]) -> dict[int, list[Run]]:
+    """For each partition the last two differing runs of those that came earlier, latest first."""
+    found, known = {}, []
+    for part, runs in parts:
+        found[part] = known
+        for run in runs:
+            same = known and (known[0].host, known[0].digest) == (run.host, run.digest)
+            known = [run, *(known[1:] if same else known[:1])]
+    return found
+
+
+def _compared(pages: DataFrame, id_type: str) -> DataFrame:
+    """``id``, ``url`` and ``text`` of pages given by ``lines``, without those shared with the nearest differing page."""
+    host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//([^/?#]*)", 1))
+    path = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//[^/?#]*([^?#]*)", 1)
+    keys = F.transform("lines", lambda line: F.xxhash64(line))
+    order = ("host", "path", "id", "digest")
+    placed = pages.withColumns({"host": host, "path": path, "keys": keys, "digest": F.xxhash64("lines")}).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Both passes below need the same partitions.
+    placed = placed.withColumn("part", F.spark_partition_id()).checkpoint()
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = next(batches, None)
+        while top is not None and not top.num_rows:
+            top = next(batches, None)
+        if top is None:
+            return
+        ends: list[Run] = []  # the first two runs and the last two
+        for run, _, _ in _runs(chain([top], batches)):
+            ends = [*ends[:2], *ends[2:][-1:], run]
+        yield pa.RecordBatch.from_pylist([{"part": top["part"][0].as_py(), "at": i} | run._asdict() for i, run in enumerate(ends)], pa.schema(
+            [("part", pa.int32()), ("at", pa.int32()), ("host", pa.string()), ("digest", pa.int64()), ("first", pa.string()), ("last", pa.string()), ("keys", pa.list_(pa.int64()))]))
+
+    found = placed.mapInArrow(edges, "part int, at int, host string, digest long, first string, last string, keys array<long>").collect()
+    ends = [(part, [Run(*r[2:]) for r in rows]) for part, rows in groupby(sorted(found, key=lambda r: (r["part"], r["at"])), lambda r: r["part"])]
+    earlier = runs_outside(ends)
+    later = runs_outside((part, runs[::-1]) for part, runs in reversed(ends))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = None
+
+        def noted() -> Iterator[pa.RecordBatch]:
+            nonlocal part
+            for batch in batches:
+                if batch.num_rows:
+                    part = batch["part"][0].as_py()
+                    yield batch
+
+        names, rows, size = ["id", "url", "text"], [], 0
+        before, now = None, None
+        for after in chain(_runs(noted()), [None]):
+            if now:
+                run, lines, members = now
+                back = run.differing(earlier[part] if before is None else [before])
+                ahead = run.differing([after[0]] if after else later[part])
+                texts: dict[bool, str] = {}
+                for id_, url, path in members:
+                    forward = ahead is not None and (back is None or len(commonprefix([path, ahead.first])) > len(commonprefix([path, back.last])))
+                    if forward not in texts:
+                        near = ahead if forward else back
+                        texts[forward] = " ".join(without_shared(lines, near.keys, run.keys) if near else lines)
+                    rows.append((id_, url, texts[forward]))
+                    size += len(texts[forward]) + 100
+                    if size > PIECE_CHARS:
+                        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                        rows, size = [], 0
+                before = run
+            now = after
+        if rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    types = [to_arrow_type(pages.schema["id"].dataType), pa.string(), pa.string()]
+    return placed.mapInArrow(compare, f"id {id_type}, url string, text string")
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col`` and ``text`` of every page.
 
     Lines are joined by one space, with white space in a line turned into one
     space. Null and empty pages have an empty text. Pages with a null URL
-    have no neighbour but each other. Repeated rows stay; equal pages of a URL aren't
-    compared, as all their lines are shared. Other columns are not looked at.
+    have no neighbour but each other. Repeated rows stay. Other columns are
+    not looked at. Pages are read twice: those without a marked article are
+    set aside first, so that only they are sorted.
     """
     ship_package(pages.sparkSession)
+    checkpoint_dir(pages.sparkSession)
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     id_type = pages.schema["id"].dataType.simpleString()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_lines(x) for x in batch["html"].to_pylist()]
-            yield pa.record_batch([batch["id"], batch["url"], pa.array([" ".join(a) for a, _ in found], pa.string()), pa.array([[] if a else b for a, b in found], pa.list_(pa.string()))], ["id", "url", "article", "others"])
+            texts = pa.array([" ".join(a) for a, _ in found], pa.string())
+            yield pa.record_batch([batch["id"], batch["url"], texts], ["id", "url", "text"]).filter(pa.array([bool(a or not b) for a, b in found], pa.bool_()))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, before = None, None
+    def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for own, article, lines in zip(batch["host"].to_pylist(), batch["article"].to_pylist(), batch["others"].to_pylist()):
-                if article or not lines:
-                    texts.append(article)
-                    continue
-                near = before if own == host and before != lines else None
-                texts.append(" ".join(without_shared(lines, near) if near else lines))
-                host, before = own, lines
-            yield pa.record_batch([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
-
-    lines = pages.mapInArrow(read, f"id {id_type}, url string, article string, others array<string>")
-    host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//([^/?#]*)", 1))
-    path = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//[^/?#]*([^?#]*)", 1)
-    near = lines.withColumns({"host": host, "path": path}).repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
-    out = near.mapInArrow(compare, f"id {id_type}, url string, text string")
+            lines = [[] if a else b for a, b in map(page_lines, batch["html"].to_pylist())]
+            yield pa.record_batch([batch["id"], batch["url"], pa.array(lines, pa.list_(pa.string()))], ["id", "url", "lines"]).filter(pa.array(map(bool, lines), pa.bool_()))
+
+    others = pages.mapInArrow(unmarked, f"id {id_type}, url string, lines array<string>").checkpoint()
+    out = pages.mapInArrow(marked, f"id {id_type}, url string, text string").union(_compared(others, id_type))
     return out.withColumnsRenamed({"id": id_col, "url": url_col})
 
 

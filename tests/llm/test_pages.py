@@ -22,6 +22,23 @@ def test_article_and_neighbour(spark):
     assert page_text.extract_text(pages.limit(0)).collect() == []
 
 
+def test_every_page_meets_its_nearest_differing_page(spark):
+    plain = "<div>Site</div><p>{}</p><div>Rights</div>"
+    texts = {"a.com/": "home", "a.com/n/1": "one", "a.com/n/2": "copy", "a.com/n/3": "copy", "a.com/n/4": "copy", "a.com/n/5": "copy", "b.com/1": "same", "b.com/2": "same", "b.com/3": "last"}
+    rows = [(i, f"http://{url}", plain.format(text)) for i, (url, text) in enumerate(texts.items())] + [(9, "http://c.com/", plain.format("alone"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    adaptive, parts = (spark.conf.get(f"spark.sql.{x}") for x in ("adaptive.enabled", "shuffle.partitions"))
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for n in (1, 3, 10):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+            assert got == dict(enumerate(texts.values())) | {9: "Site alone Rights"}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
 def test_layout_names_and_open_heads_keep_the_article():
     article = "<article class='post share'><p>Text</p><div class='share'>Send</div></article>"
     for page in (f"<html class='no-sidebar'><body class='right-sidebar'><nav>Menu</nav>{article}", f"<body><main id='menu'>{article}</main>",
