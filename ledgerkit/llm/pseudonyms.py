@@ -20,7 +20,10 @@ _SECRET = r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,64}(?![A-Za-z0-9])"
 _ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _DATE = r"(?<![0-9.\-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2})(?![0-9]|[.\-][0-9])"
 _PHONE = r"\+[0-9]{1,3}[ \-]?\(?[0-9]{2,4}\)?(?:[ \-]?[0-9]{2,4}){2,3}(?![0-9])"
-_CARD = r"(?<![A-Za-z0-9])[0-9](?:[ \-]?[0-9]){12,18}(?![A-Za-z0-9])"
+#: Groups of 13 digits or more in all, up to a group that begins another kind of match. Cards are looked for in them.
+_CARD = rf"(?<![A-Za-z0-9])(?=[0-9](?:[ \-]?[0-9]){{12}})[0-9]++(?![A-Za-z])(?:[ \-](?!{_MAIL}|{_SECRET}|{_ADDRESS}|{_DATE})[0-9]++(?![A-Za-z]))*+"
+#: Numbers as the large card issuers give them out.
+_ISSUED = "^(?:4[0-9]{12}(?:[0-9]{3}){0,2}|(?:5[1-5]|2[2-7])[0-9]{14}|3[47][0-9]{13}|3[068][0-9]{12}|6[0-9]{15,18})$"
 PATTERN = "|".join(f"(?:{p})" for p in (_MAIL, _SECRET, _ADDRESS, _DATE, _PHONE, _CARD))
 #: What every match holds. Texts without it aren't searched further.
 _HINT = "[0-9@]|[A-Fa-f]{32}"
@@ -86,6 +89,34 @@ def _permuted_digits(digits: Column, key: str) -> Column:
     return _once(digits, permute)
 
 
+def _cards_replaced(found: Column, card: Callable[[Column], Column]) -> Column:
+    """Groups of digits, with ``card`` of each valid card number that starts and ends at group bounds.
+
+    Of overlapping numbers, those that an issuer gives out come first, then the leftmost and longest.
+    """
+    text = lambda groups, i, n: F.array_join(F.slice(groups, i, n), "")
+
+    def longest(groups: Column, i: Column) -> Column:
+        valid = lambda d: F.when(F.length(d).between(13, 19), _luhn(d) % 10 == 0).otherwise(F.lit(False))
+        part = lambda n: _once(_digits(text(groups, i, n)), lambda d: F.struct(valid(d).alias("valid"), d.rlike(_ISSUED).alias("issued"), n.alias("n")))
+        return F.array_max(F.filter(F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i + 1)), part), lambda c: c["valid"]))
+
+    def replace(groups: Column, cards: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            here = F.element_at(cards, i)
+            rival = F.exists(F.slice(cards, i + 1, here["n"] - 1), lambda c: F.coalesce(c["issued"], F.lit(False)))
+            taken = here.isNotNull() & (here["issued"] | ~rival)
+            new = F.when(taken, card(text(groups, i, here["n"]))).otherwise(F.element_at(groups, i))
+            after = F.struct((i + F.when(taken, here["n"]).otherwise(F.lit(1))).alias("next"), F.concat(state["out"], F.array(new)).alias("out"))
+            return F.when(i < state["next"], state).otherwise(after)
+
+        start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("out"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda s: F.array_join(s["out"], ""))
+
+    groups = F.regexp_extract_all(found, F.lit(r"[0-9]+[ \-]?"), F.lit(0))
+    return _once(groups, lambda g: _once(F.transform(F.sequence(F.lit(1), F.size(g)), lambda i: longest(g, i)), lambda c: replace(g, c)))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The replacement of one match of ``PATTERN``; matches that fail validation stay."""
     digits = _digits(found)
@@ -97,8 +128,9 @@ def pseudonym(found: Column, key: str) -> Column:
     iso = F.substring(found, 5, 1) == "-"
     day = F.datediff(F.coalesce(F.try_to_date(found, "yyyy-MM-dd"), F.try_to_date(found, "dd.MM.yyyy")), F.lit("1900-01-01").cast("date")).cast("long")
     other = F.date_add(F.lit("1900-01-01").cast("date"), permuted(day, *[F.lit(n).cast("long") for n in _DATE_SPAN], key).cast("int"))
-    body = _permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key)
-    card = _once(body, lambda b: F.concat(b, F.pmod(F.lit(10) - _luhn(F.concat(b, F.lit("0"))) % 10, F.lit(10)).cast("string")))
+    body = lambda number: _permuted_digits(number.substr(F.lit(1), F.length(number) - 1), key)
+    checked = lambda b: F.concat(b, F.pmod(F.lit(10) - _luhn(F.concat(b, F.lit("0"))) % 10, F.lit(10)).cast("string"))
+    card = lambda text: _filled(text, _once(body(_digits(text)), checked))
     country = F.length(F.regexp_extract(found, r"^\+([0-9]{1,3})", 1))
     phone = F.concat(digits.substr(F.lit(1), country), _permuted_digits(digits.substr(country + 1, F.length(digits)), key))
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
@@ -108,8 +140,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(_ADDRESS), F.when(F.forall(octets, lambda x: x.cast("int") < 256), address).otherwise(found))
         .when(whole(_DATE), F.when(day.between(0, _DATE_SPAN[0] * _DATE_SPAN[1] - 1), F.when(iso, F.date_format(other, "yyyy-MM-dd")).otherwise(F.date_format(other, "dd.MM.yyyy"))).otherwise(found))
         .when(found.startswith("+"), _filled(found, phone))
-        .when(_luhn(digits) % 10 == 0, _filled(found, card))
-        .otherwise(found)
+        .otherwise(_cards_replaced(found, card))
     )
 
 

@@ -44,6 +44,17 @@ def test_pseudonyms(documents):
     assert "mail7" not in out[5] and re.fullmatch(r'token = "[0-9a-f]{40}" end', out[6]) and "ab12ab12" not in out[6]
 
 
+def test_cards_beside_other_numbers(documents):
+    # Made-up texts around public test card numbers.
+    card, other = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    texts = [card, other, f"{card} 12/27", f"no 12 {card} 123", f"1234567 {card} {other} 99", f"{card} 2024-05-01", f"{card} 10.0.0.1", f"{card} 12th", "1234 5678 9012 3456 12"]
+    out = {r.doc_id: r.text for r in pseudonyms.pseudonymise(documents(texts), "k").collect()}
+    a, b = out[0], out[1]
+    assert a != card and b != other and luhn(a) and luhn(b)
+    assert [out[i] for i in (2, 3, 4, 7, 8)] == [f"{a} 12/27", f"no 12 {a} 123", f"1234567 {a} {b} 99", f"{a} 12th", texts[8]]
+    assert out[5].startswith(f"{a} ") and "2024-05-01" not in out[5] and out[6].startswith(f"{a} ") and "10.0.0.1" not in out[6]
+
+
 def test_permutation_has_no_collisions(spark):
     value = pseudonyms.permuted(F.col("id"), F.lit(12).cast("long"), F.lit(35).cast("long"), "k")
     assert sorted(r[0] for r in spark.range(420).select(value).collect()) == list(range(420))
