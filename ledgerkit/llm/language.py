@@ -24,6 +24,8 @@ BUCKETS = 1 << 13
 #: Lengths in bytes of the groups.
 GROUPS = (3, 4)
 UNKNOWN = "und"
+#: Texts counted at once, each in a row of BUCKETS numbers.
+SLICE_ROWS = 256
 
 
 def group_counts(texts: pa.Array) -> np.ndarray:
@@ -102,7 +104,7 @@ def fit(docs: DataFrame, labelled_rows: int = 3000) -> LanguageModel | None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], rows=SLICE_ROWS):
                 counts = group_counts(batch["text"][start:stop])
                 used = [np.flatnonzero(row) for row in counts]
                 yield pa.record_batch([batch["lang"][start:stop], pa.array([pack(u) for u in used], pa.binary()), pa.array([pack(r[u]) for r, u in zip(counts, used)], pa.binary())], ["lang", "buckets", "counts"])
@@ -128,7 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], rows=SLICE_ROWS):
                 texts = batch["text"][start:stop]
                 best, score = model.predict(group_counts(texts)) if model else (np.zeros(len(texts), int), np.zeros(len(texts)))
                 names = np.array(model.languages if model else [UNKNOWN], object)[best]

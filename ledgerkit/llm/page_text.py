@@ -25,13 +25,23 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerkit.session import checkpoint_dir, ship_package
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>")
-_INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Comments, and elements whose content is no text of the page. Other elements may begin with the same letters.
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|template|iframe)(?=[\s/>])[^>]*/>"
+    r"|<(noscript|template|svg|iframe)(?=[\s/>]).*?</\2\s*>", re.S | re.I)
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++))?+"""
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>|<[!?][^>]*>")
+_INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "picture", "q", "s", "samp", "small", "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Elements that never hold main text, and class or id words that mark others as such.
-_ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog"}
-_ASIDE_NAME = re.compile(r"(?:^|[\s_\-\"'=])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?=[\s_\-\"']|$)", re.I)
+#: Elements that never hold main text, and class or id names that mark others as such.
+_ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog", "noscript", "template", "svg", "iframe"}
+_ASIDE_NAME = re.compile(
+    r"(?:(?:article|bottom|entry|has|left|main|page|post|primary|reader|right|site|top|user|with)[-_])*"
+    r"(?:ads?|advert(?:isement|ising)?s?|banner|breadcrumbs?|comments?|commentlist|cookies?|disqus|footer|menu|nav(?:bar|igation)?|notice|popup|promo"
+    r"|promotion|related|respond|share|sidebar|social|sponsor(?:ed|s)?|subscribe)"
+    r"(?:[-_](?:area|bar|block|body|box|consent|container|content|form|item|links?|list|section|thread|wrap|wrapper|[0-9]+))*", re.I)
 _MAIN = {"article", "main"}
 #: Elements whose names describe the layout of the page, as in ``<body class="right-sidebar">``.
 _WHOLE = {"html", "head", "body"} | _MAIN
@@ -40,6 +50,12 @@ _WHITE = re.compile(r"\s+")
 PIECE_CHARS = 1 << 24
 
 
+def _names(attributes: str) -> list[str]:
+    """The words of an element's class, id and role."""
+    values = re.findall(r"(?<![^\s/\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", attributes, re.I)
+    return " ".join(chain.from_iterable(values)).split()
+
+
 def page_lines(source: str | None, by_name: bool = True) -> tuple[list[str], list[str]]:
     """Text lines of the page's article, and other lines that no markup rules out.
 
@@ -64,7 +80,7 @@ def page_lines(source: str | None, by_name: bool = True) -> tuple[list[str], lis
         if not tag[2]:
             continue
         name = tag[2].lower()
-        if name not in _INLINE:
+        if name not in _INLINE and "-" not in name:  # browsers show custom elements within the line
             end_line()
         if tag[1]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
@@ -75,10 +91,11 @@ def page_lines(source: str | None, by_name: bool = True) -> tuple[list[str], lis
                 del open_[depth:]
         elif name not in _VOID and not tag[3].endswith("/"):
             open_.append((name, aside, main))
-            named = " ".join(re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", tag[3], re.I))
-            # An article's own header is part of it.
-            ruled = 2 if name in _ASIDE and not (name == "header" and main) else 0
-            if not ruled and by_name and named and name not in _WHOLE and _ASIDE_NAME.search(named):
+            names = _names(tag[3])
+            # An article's own header is part of it. An article within an article is a comment on it.
+            comment = name == "article" and (any(o[0] == name for o in open_[:-1]) or any(n.lower().startswith("comment") for n in names))
+            ruled = 2 if comment or (name in _ASIDE and not (name == "header" and main)) else 0
+            if not ruled and by_name and name not in _WHOLE and any(map(_ASIDE_NAME.fullmatch, names)):
                 ruled, named_aside = 1, True
             if ruled and not aside:
                 end_line()

@@ -9,13 +9,14 @@ keys become keyed digests in their format.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-_MAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
+_MAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)++"
 _SECRET = r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,64}(?![A-Za-z0-9])"
 _ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _DATE = r"(?<![0-9.\-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2})(?![0-9]|[.\-][0-9])"
@@ -159,8 +160,12 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
 
 def corpus_key(spark: SparkSession) -> str:
-    """The secret that links equal values, from ``spark.ledgerkit.pseudonymKey``; set your own to keep pseudonyms private."""
-    return spark.conf.get("spark.ledgerkit.pseudonymKey", "corpus")
+    """The secret that links equal values, from ``spark.ledgerkit.pseudonymKey``.
+
+    Pseudonyms can be undone by whoever knows it. Without that setting each
+    call draws a new secret that nobody knows; set one to link several runs.
+    """
+    return spark.conf.get("spark.ledgerkit.pseudonymKey", None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:

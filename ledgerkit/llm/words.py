@@ -36,14 +36,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Index ranges of consecutive texts of about ``limit`` bytes; a longer text is a range of its own."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Index ranges of up to ``rows`` consecutive texts of about ``limit`` bytes; a longer text is a range of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < len(sizes):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, done + limit, side="right"))))
         yield start, stop
         start = stop
 

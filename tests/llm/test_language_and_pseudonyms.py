@@ -55,6 +55,21 @@ def test_cards_beside_other_numbers(documents):
     assert out[5].startswith(f"{a} ") and "2024-05-01" not in out[5] and out[6].startswith(f"{a} ") and "10.0.0.1" not in out[6]
 
 
+def test_very_long_mail_domain(documents):
+    # A made-up address with 50,000 domain parts.
+    out = pseudonyms.pseudonymise(documents(["to x@a" + ".a" * 50000 + " end"]), "k").first().text
+    assert re.fullmatch(r"to p[0-9a-f]{12}@example\.invalid end", out)
+
+
+def test_key_comes_from_the_session_or_is_drawn(spark):
+    assert pseudonyms.corpus_key(spark) != pseudonyms.corpus_key(spark)
+    spark.conf.set("spark.ledgerkit.pseudonymKey", "own")
+    try:
+        assert pseudonyms.corpus_key(spark) == "own"
+    finally:
+        spark.conf.unset("spark.ledgerkit.pseudonymKey")
+
+
 def test_permutation_has_no_collisions(spark):
     value = pseudonyms.permuted(F.col("id"), F.lit(12).cast("long"), F.lit(35).cast("long"), "k")
     assert sorted(r[0] for r in spark.range(420).select(value).collect()) == list(range(420))

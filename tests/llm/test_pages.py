@@ -48,6 +48,22 @@ def test_layout_names_and_open_heads_keep_the_article():
         assert page_text.page_lines(page) == (["Text"], []), page
 
 
+def test_markup_within_an_article():
+    cases = {
+        "<p>a</p><svg/><p>b</p>": "a b",
+        "<p>a</p><svg-icon>c</svg-icon><title-bar></title-bar><p>b</p>": "a c b",
+        "<p>a</p><svg><title>No</title></svg><svg><path d='M0'/></svg><p>b</p>": "a b",
+        "<section id='related-work'>a</section><p class='social-history'>b</p>": "a b",
+        "<p>a</p><article>No</article><ol class='commentlist'><li>No</ol><div id='disqus_thread'>No</div><p>b</p>": "a b",
+        "<p>fo<img src=x>ur": "four",
+        '<p class=x">Hello<p title="a>b">you': "Hello you",
+        "<p>a</p><noscript>open": "a",
+    }
+    for inside, text in cases.items():
+        lines, _ = page_text.page_lines(f"<title-bar>Bar</title-bar><article>{inside}</article><article class='comment'>No</article>")
+        assert " ".join(lines) == text, inside
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     pick = random.Random(1)
     for _ in range(300):
