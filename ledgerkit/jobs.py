@@ -22,11 +22,13 @@ from .plans import hotel as hotel_plan
 from .plans import lines as lines_plan
 from .plans import reports
 from .session import scratch_path
+from .sinks.delivery import deliver
 from .sinks.tables import publish_version, read_published, write_journal
-from .sinks.workbook import SHEET_ROW_LIMIT, export_workbooks, local_path
+from .sinks.workbook import SHEET_ROW_LIMIT, export_workbooks, list_workbooks
 from .sources.headers import CARD_HEADER_RENAMES, LINE_TABLES, TRANSLATION_MAPS
 from .sources.tables import read_table
 from .sources.uploads import header_frame, incomplete_files
+from .streaming import ledger as ledger_stream
 from .streaming.journals import run_until_caught_up
 
 FEEDS = ("card", "hotel_invoice", "hotel_expense")
@@ -414,7 +416,10 @@ def translate_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def journal_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payable, tax, detail and total entry counts of each journal."""
-    return reports.journal_summary(_journals(spark, base_dir))
+    return reports.journal_summary({
+        "card": _card(spark, base_dir, columns=("invoice_no", "action_no")),
+        **{f: _hotel(spark, base_dir, f, columns=("invoice_number",)) for f in ("hotel_invoice", "hotel_expense")},
+    })
 
 
 def posting_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -535,27 +540,37 @@ def clean_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return files_plan.clean_feeds(spark, _t(spark, base_dir, "feed_text"))
 
 
-def cleaned_feed_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the cleaned export feed as a new published version and read it back."""
-    folder = scratch_path(spark, "cleaned_feed")
+def cleaned_feed_export(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the cleaned feeds in ``folder`` in place of what it held, and read them back.
+
+    Without a folder a fresh one is taken.
+    """
+    folder = folder or scratch_path(spark, "cleaned_feed")
     publish_version(clean_feed(spark, base_dir), folder)
     return read_published(spark, folder)
 
 
 def journal_export(spark: SparkSession, base_dir: str, rows_per_book: int = SHEET_ROW_LIMIT - 1) -> DataFrame:
     """Export all three journals as workbooks; returns one row per written workbook."""
-    import glob
-    import os
-
-    root = local_path(scratch_path(spark, "journal_export"))
-    rows = []
+    root = scratch_path(spark, "journal_export")
+    out = None
     for feed in FEEDS:
-        folder = f"{root}/{feed}"
-        export_workbooks(_journal(spark, base_dir, feed), folder, files_plan.SHEETS[feed], _order(),
+        sheet = files_plan.SHEETS[feed]
+        export_workbooks(_journal(spark, base_dir, feed), f"{root}/{feed}", sheet, _order(),
                          headings=JOURNAL_HEADINGS, rows_per_book=rows_per_book)
-        for path in sorted(glob.glob(os.path.join(folder, "*.xlsx"))):
-            rows.append((feed, files_plan.SHEETS[feed], path, os.path.getsize(path)))
-    return spark.createDataFrame(rows, "feed string, sheet string, path string, bytes bigint")
+        books = list_workbooks(spark, f"{root}/{feed}").select(
+            F.lit(feed).alias("feed"), F.lit(sheet).alias("sheet"), "path", F.col("length").alias("bytes"))
+        out = books if out is None else out.union(books)
+    return out
+
+
+def journal_delivery(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver all journals as workbooks in ``folder`` and return what was delivered.
+
+    The delivery replaces the folder's earlier one as a whole, or not at all if
+    a journal fails. Without a folder a fresh one is taken.
+    """
+    return deliver(_journals(spark, base_dir), files_plan.SHEETS, folder or scratch_path(spark, "delivery"))
 
 
 # ---------------------------------------------------------------- per upload day
@@ -614,6 +629,14 @@ def hotel_expense_journal_stream(spark: SparkSession, base_dir: str, state_dir:
     return _stream(spark, base_dir, "hotel_expense", state_dir)
 
 
+def journal_stream_incremental(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One ledger of all feeds, kept current by a restartable stream that redoes only what new lines touch.
+
+    A run with an earlier run's ``state_dir`` resumes where that one stopped.
+    """
+    return ledger_stream.run_until_caught_up(spark, base_dir, state_dir or scratch_path(spark, "ledger_stream"))
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -98,14 +98,3 @@ def posting_kind(posting_type: Column, account: Column) -> Column:
         .when((posting_type == LEDGER_POSTING) & (account == TAX_ACCOUNT), F.lit("tax"))
         .otherwise(F.lit("detail"))
     )
-
-
-def summary_counts(journal: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Payable, tax, detail and total counts in one aggregate."""
-    kind = posting_kind(F.col("posting_type"), F.col("account_code"))
-    return journal.groupBy(*group).agg(
-        F.count_if(kind == "payable").alias("payable_entries"),
-        F.count_if(kind == "tax").alias("tax_entries"),
-        F.count_if(kind == "detail").alias("detail_entries"),
-        F.count(F.lit(1)).alias("total_entries"),
-    )

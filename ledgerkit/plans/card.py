@@ -98,8 +98,9 @@ def card_details(feed: FeedLines, profile: CardProfile = STANDARD, *,
     """Expense leg: one coded line per distinct card line.
 
     ``numbered`` adds ``_pos``, each line's 1-based position in upload order.
+    Lines that already have an ``activity_code`` keep it.
     """
-    df = with_activity(feed.lines, feed.scope)
+    df = feed.lines if "activity_code" in feed.lines.columns else with_activity(feed.lines, feed.scope)
     if numbered:
         df = chunk_positions(df, "_pos", scope=feed.scope)
     project = card_project(F.col("project_no"), profile.loose_no)
@@ -131,30 +132,24 @@ def card_details(feed: FeedLines, profile: CardProfile = STANDARD, *,
     return conform(out, supplier=profile.supplier, keep=(*feed.scope, *(["_pos"] if numbered else [])))
 
 
-def invoice_totals(feed: FeedLines) -> DataFrame:
-    """Per raw invoice: counted gross, tax, net and the two chosen raw dates.
-
-    Level one groups by (invoice, item) and keeps the item's first line
-    (gross and date) plus the item's tax and first dated line; level two
-    folds items into invoices. ``min`` over (upload_seq, line_no, ...)
-    structs picks first lines without sorting the input.
+def item_states(feed: FeedLines) -> DataFrame:
+    """What the header legs need to know of each raw (invoice, item).
 
-    Lines without an invoice number are dropped only after aggregating, by a
-    test on an aggregate: a filter on the raw column would be pushed below
-    the shared line shuffle and force a second shuffle of all lines.
+    That is the item's first line (gross and date), its tax and net sums and
+    its first dated line. ``min`` over (upload_seq, line_no, ...) structs picks
+    first lines without sorting the input.
     """
-    scope = list(feed.scope)
     seq, line = F.col("upload_seq"), F.col("line_no")
     date = F.col("invoice_date")
-    items = (
+    return (
         feed.lines.select(
-            *scope, "invoice_no", "item_no",
+            *feed.scope, "invoice_no", "item_no",
             parse_comma_amount(F.col("gross_amount")).alias("gross"),
             parse_comma_amount(F.col("tax_sc")).alias("tax"),
             parse_comma_amount(F.col("net_amount_sc")).alias("net"),
             seq.alias("seq"), line.alias("line"), date.alias("date"),
         )
-        .groupBy(*scope, "invoice_no", "item_no")
+        .groupBy(*feed.scope, "invoice_no", "item_no")
         .agg(
             F.min(F.struct("seq", "line", "gross", "date")).alias("first"),
             F.sum("tax").alias("tax"),
@@ -162,8 +157,28 @@ def invoice_totals(feed: FeedLines) -> DataFrame:
             F.min(F.when(F.col("date").isNotNull(), F.struct("seq", "line", "date"))).alias("dated"),
         )
     )
+
+
+def merged_item_states(states: DataFrame) -> DataFrame:
+    """One state per (invoice, item) from states of separate sets of lines."""
+    return states.groupBy("invoice_no", "item_no").agg(
+        F.min("first").alias("first"), F.sum("tax").alias("tax"), F.sum("net").alias("net"), F.min("dated").alias("dated"))
+
+
+def invoice_totals(feed: FeedLines, items: DataFrame | None = None) -> DataFrame:
+    """Per raw invoice: counted gross, tax, net and the two chosen raw dates.
+
+    Lines meet by (invoice, item) first and items by invoice then, so a
+    collective invoice never lands in one task line by line.
+
+    Lines without an invoice number are dropped only after aggregating, by a
+    test on an aggregate: a filter on the raw column would be pushed below
+    the shared line shuffle and force a second shuffle of all lines.
+    """
+    if items is None:
+        items = item_states(feed)
     first = F.col("first")
-    totals = items.groupBy(*scope, "invoice_no").agg(
+    totals = items.groupBy(*feed.scope, "invoice_no").agg(
         F.sum(first.getField("gross")).alias("gross"),
         F.min(F.when(first.getField("date").isNotNull(), first)).getField("date").alias("payable_date"),
         F.sum("tax").alias("tax"),

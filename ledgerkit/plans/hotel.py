@@ -154,34 +154,51 @@ EXPENSE_FIRST_FIELDS = (
 
 
 def first_non_null(value: Column, order: Column) -> Column:
-    """Aggregate: the value of the earliest row (by ``order``) where it is non-null."""
-    return F.min(F.when(value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))).getField("v")
+    """Aggregate: the earliest row (by ``order``) whose value is non-null, as a struct with the value in ``v``."""
+    return F.min(F.when(value.isNotNull(), F.struct(order.alias("o"), value.alias("v"))))
 
 
-def invoice_totals(feed: FeedLines, amounts: DataFrame | None = None) -> DataFrame:
-    """Per raw invoice number: gross and VAT sums, first parsed date, first header fields."""
+def invoice_states(feed: FeedLines, amounts: DataFrame | None = None) -> DataFrame:
+    """What the header legs need to know of each raw invoice number.
+
+    That is gross and VAT sums, and the first rows with a date and with each header field.
+    """
     df = amounts if amounts is not None else with_amounts(feed)
     order = F.struct(F.col("upload_seq"), F.col("line_no"))
-    date = date_column(feed)
-    aggs = [
-        F.sum("gross_bc").alias("gross"),
-        F.sum("vat_bc").alias("vat"),
-        first_non_null(parse_day_month_year(F.col(date)), order).alias("first_date"),
-    ]
+    firsts = {"first_date": parse_day_month_year(F.col(date_column(feed)))}
     if feed.feed == "hotel_expense":
-        aggs += [first_non_null(F.col(c), order).alias(c) for c in EXPENSE_FIRST_FIELDS]
+        firsts |= {c: F.col(c) for c in EXPENSE_FIRST_FIELDS}
     # Lines without an invoice number leave by a test on an aggregate, which
     # Catalyst cannot push below the line shuffle the detail leg shares.
-    totals = df.groupBy(*feed.scope, *feed.flag_columns, "invoice_number").agg(
-        *aggs, F.count("invoice_number").alias("_numbered")
+    return df.groupBy(*feed.scope, *feed.flag_columns, "invoice_number").agg(
+        F.sum("gross_bc").alias("gross"), F.sum("vat_bc").alias("vat"),
+        *[first_non_null(value, order).alias(name) for name, value in firsts.items()],
+        F.count("invoice_number").alias("_numbered"),
     )
-    return totals.where(F.col("_numbered") > 0).drop("_numbered")
+
+
+def merged_invoice_states(states: DataFrame) -> DataFrame:
+    """One state per invoice number from states of separate sets of lines."""
+    sums = ("gross", "vat", "_numbered")
+    return states.groupBy("invoice_number").agg(
+        *[(F.sum(c) if c in sums else F.min(c)).alias(c) for c in states.columns if c != "invoice_number"])
+
+
+def invoice_totals(feed: FeedLines, amounts: DataFrame | None = None, states: DataFrame | None = None) -> DataFrame:
+    """Per raw invoice number: gross and VAT sums, first parsed date, first header fields."""
+    if states is None:
+        states = invoice_states(feed, amounts)
+    firsts = [c for c in ("first_date", *EXPENSE_FIRST_FIELDS) if c in states.columns]
+    totals = states.where(F.col("_numbered") > 0).drop("_numbered")
+    return totals.withColumns({c: F.col(c).getField("v") for c in firsts})
 
 
 def hotel_header_legs(feed: FeedLines, amounts: DataFrame | None = None,
-                      legs: Sequence[int] = (PAYABLE_LEG, TAX_LEG)) -> DataFrame:
+                      legs: Sequence[int] = (PAYABLE_LEG, TAX_LEG),
+                      totals: DataFrame | None = None) -> DataFrame:
     """Payable and/or tax legs, one row per leg and raw invoice number."""
-    totals = invoice_totals(feed, amounts)
+    if totals is None:
+        totals = invoice_totals(feed, amounts)
     date = date_column(feed)
     zero = F.lit(0).cast(TOTAL_TYPE)
     if feed.feed == "hotel_expense":

@@ -17,13 +17,14 @@ from ..functions.cells import NULL_TEXT, is_null_token, or_text
 from ..functions.coding import (
     LEDGER_POSTING,
     PAYABLE_POSTING,
+    TAX_ACCOUNT,
     card_line_text,
     derived_card_account,
     flagged_project,
     compact_invoice,
 )
 from ..functions.numbers import TOTAL_TYPE, parse_amount, parse_comma_amount, strict_whole_number
-from ..operators.legs import posting_kind, summary_counts, visible
+from ..operators.legs import posting_kind, visible
 from ..operators.prefix import prior_chunks
 from ..sources.headers import LINE_COLUMNS, LINE_TABLES
 from ..sources.tables import FeedLines, distinct_lines, feed_headers
@@ -321,10 +322,29 @@ def tagged_journals(journals: dict[str, DataFrame], date_name: str = "invoice_da
     return out
 
 
-def journal_summary(journals: dict[str, DataFrame]) -> DataFrame:
-    counts = summary_counts(tagged_journals(journals), ["feed"])
-    feeds = counts.sparkSession.createDataFrame([(feed,) for feed in journals], "feed string")
-    return feeds.join(counts, "feed", "left").fillna(0).select(counts.columns)  # an empty journal has a row too
+def journal_summary(feeds: dict[str, FeedLines]) -> DataFrame:
+    """Entry counts per journal, taken from the lines' keys without booking them.
+
+    Every invoice number has a payable and a tax entry, every line a detail
+    entry. A card line with the tax account as its supplied account counts as
+    tax. Lines meet by invoice first, so the counts pass no hot group.
+    """
+    out = None
+    for feed, loaded in feeds.items():
+        key = "invoice_no" if feed == "card" else "invoice_number"
+        account = strict_whole_number(F.col("action_no"), "account code") if feed == "card" else F.lit(None)
+        per_invoice = loaded.lines.groupBy(key).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(account == TAX_ACCOUNT).alias("supplied_tax"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        counts = per_invoice.agg(F.count(key).alias("invoices"), total("lines").alias("lines"), total("supplied_tax").alias("tax"))
+        part = counts.select(
+            F.lit(feed).alias("feed"), F.col("invoices").alias("payable_entries"),
+            (F.col("invoices") + F.col("tax")).alias("tax_entries"),
+            (F.col("lines") - F.col("tax")).alias("detail_entries"),
+            (2 * F.col("invoices") + F.col("lines")).alias("total_entries"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def detail_rows(journals: dict[str, DataFrame]) -> DataFrame:

@@ -57,37 +57,50 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
-def publish_version(df: DataFrame, folder: str, *, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version below ``folder`` and point readers at it.
-
-    Earlier versions stay in place; the pointer swap is one rename.
-    """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    target = f"{folder.rstrip('/')}/{version}"
-    df.write.format(fmt).mode("errorifexists").save(target)
+def write_pointer(spark: SparkSession, folder: str, text: str) -> None:
+    """Replace the pointer file of ``folder`` by one rename, so readers see the old text or the new."""
     fs, _, jvm = _fs(spark, folder)
     staged = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(staged, False)
-    out.write(bytearray(version.encode("utf-8")))
+    out.write(bytearray(text.encode("utf-8")))
     out.close()
     pointer = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{CURRENT_POINTER}")
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(staged.toUri(), spark._jsc.hadoopConfiguration())
     overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = overwrite
-    ctx.rename(staged, pointer, opts)
-    return target
+    ctx.rename(fs.makeQualified(staged), fs.makeQualified(pointer), opts)
 
 
-def current_version(spark: SparkSession, folder: str) -> str:
-    """The folder of the currently published version."""
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """The pointer's text (one line); None if nothing has been published in ``folder``."""
     fs, _, jvm = _fs(spark, folder)
     pointer = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{CURRENT_POINTER}")
-    stream = fs.open(pointer)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    name = reader.readLine()
+    if not fs.exists(pointer):
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(pointer), "UTF-8"))
+    text = reader.readLine()
     reader.close()
+    return text
+
+
+def publish_version(df: DataFrame, folder: str, *, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version below ``folder`` and point readers at it.
+
+    Earlier versions stay in place; the pointer swap is one rename.
+    """
+    version = f"v-{uuid.uuid4().hex}"
+    target = f"{folder.rstrip('/')}/{version}"
+    df.write.format(fmt).mode("errorifexists").save(target)
+    write_pointer(df.sparkSession, folder, version)
+    return target
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The folder of the currently published version."""
+    name = read_pointer(spark, folder)
+    if name is None:
+        raise FileNotFoundError(f"nothing is published in {folder}")
     return f"{folder.rstrip('/')}/{name.strip()}"
 
 

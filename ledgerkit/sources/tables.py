@@ -80,17 +80,27 @@ def _lists(raw_header: str | tuple[str, ...]) -> Column:
     return reduce(and_, [F.array_contains("header", name) for name in names])
 
 
+def feed_layouts(files: DataFrame, feed: str) -> dict[tuple[str, ...], int]:
+    """The header layouts of the feed's files, with the number of files of each."""
+    layouts = files.where(F.col("feed") == feed).groupBy("header").agg(F.count(F.lit(1)).alias("files"))
+    return {tuple(r["header"] or ()): r["files"] for r in layouts.collect()}
+
+
+def listed_headers(layouts: Iterable[tuple[str, ...]], together: Sequence[tuple[str, ...]] = ()) -> frozenset:
+    """Raw header names that any layout lists, and the tuples of ``together`` of which one layout lists all names."""
+    layouts = [frozenset(h) for h in layouts]
+    return frozenset().union(*layouts, [group for group in together if any(h.issuperset(group) for h in layouts)])
+
+
 def feed_headers(files: DataFrame, feed: str, together: Sequence[tuple[str, ...]] = ()) -> frozenset:
-    """Raw header names listed by any file of the feed (a small vocabulary).
+    """As :func:`listed_headers`, over all files of the feed."""
+    return listed_headers(feed_layouts(files, feed), together)
 
-    A tuple of ``together`` is among them if one file lists all of its names.
-    """
-    of_feed = files.where(F.col("feed") == feed)
-    names = frozenset(r["h"] for r in of_feed.select(F.explode("header").alias("h")).distinct().collect())
-    if not together:
-        return names
-    found = of_feed.agg(*[F.max(_lists(group)).alias(str(k)) for k, group in enumerate(together)]).first()
-    return names | {group for group, listed in zip(together, found) if listed}
+
+def _fits_broadcast(spark: SparkSession, rows: int, row_bytes: int = 64) -> bool:
+    """Whether a table of so many narrow rows is below the session's broadcast threshold."""
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows * row_bytes <= threshold
 
 
 def require_headers(feed: str, present: Iterable[str]) -> None:
@@ -159,11 +169,9 @@ def feed_lines(
     copies of a line meet in one task, and per-chunk window work downstream
     reuses the same partitioning without another shuffle.
     """
+    layouts = feed_layouts(files, feed)
     if present is None:
-        # The header vocabulary is needed to check required headers and to
-        # decide optional parts; skip the job when neither applies.
-        together = [h for h in flags if isinstance(h, tuple)]
-        present = feed_headers(files, feed, together) if (check_required or flags) else frozenset()
+        present = listed_headers(layouts, [h for h in flags if isinstance(h, tuple)])
     if check_required:
         if scope:
             require_headers_per_scope(files, feed, scope)
@@ -177,24 +185,20 @@ def feed_lines(
     flags = tuple(flags) if scope else ()
     if flags:
         register = register.join(_scoped_flags(files, feed, scope, flags), list(scope))
-    # The register has one row per file; Spark broadcasts it when its
-    # estimated size is below the broadcast threshold (and adaptive execution
-    # re-checks the measured size), otherwise it joins by shuffle.
     # Copies of a line are identical, so de-duplicating the raw cells is
-    # exact; cleaning and the (broadcast) register join run after the
-    # shuffle, in parallel, and keep its partitioning.
+    # exact; cleaning and the register join run after the shuffle, in
+    # parallel, and keep its partitioning.
     cells = [null_if_token(F.col(c)).alias(c) for c in columns]
     chunk = F.expr(f"line_no div {int(chunk_lines)}").alias("_chunk")
-    # The register meets the few distinct chunks first. Joining lines by file
-    # and chunk keeps their partitioning, so a large file stays split.
-    chunks = lines.select("file_id", chunk).distinct().join(register, "file_id")
-    out = (
-        lines.select("file_id", "line_no", *columns, chunk)
-        .repartition("file_id", "_chunk")
-        .distinct()
-        .join(chunks, ["file_id", "_chunk"])
-        .select("file_id", "line_no", "_chunk", *[c for c in register.columns if c != "file_id"], *cells)
-    )
+    known_lines = lines.select("file_id", "line_no", *columns, chunk).repartition("file_id", "_chunk").distinct()
+    if _fits_broadcast(lines.sparkSession, sum(layouts.values())):
+        known_lines = known_lines.join(F.broadcast(register), "file_id")
+    else:
+        # A larger register meets the few distinct chunks first. Joining lines by
+        # file and chunk keeps their partitioning, so a large file stays split.
+        chunks = lines.select("file_id", chunk).distinct().join(register, "file_id")
+        known_lines = known_lines.join(chunks, ["file_id", "_chunk"])
+    out = known_lines.select("file_id", "line_no", "_chunk", *[c for c in register.columns if c != "file_id"], *cells)
     return FeedLines(feed, out, frozenset(present), tuple(scope), flags)
 
 
