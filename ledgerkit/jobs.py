@@ -10,6 +10,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from .operators.legs import JOURNAL_HEADINGS, ORDER_COLUMNS, PAYABLE_LEG, TAX_LE
 from .operators.positions import head, slice_rows, tail
 from .plans import audits
 from .plans import card as card_plan
+from .plans import corrections
 from .plans import files as files_plan
 from .plans import hotel as hotel_plan
 from .plans import lines as lines_plan
@@ -33,6 +36,8 @@ from .streaming.journals import run_until_caught_up
 
 FEEDS = ("card", "hotel_invoice", "hotel_expense")
 
+log = logging.getLogger("ledgerkit")
+
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
@@ -429,10 +434,44 @@ def posting_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """All journals as one ledger, written as a table and read back."""
-    ledger = reports.tagged_journals(_journals(spark, base_dir), date_name="posting_date")
+    return _written_ledger(spark, _journals(spark, base_dir))
+
+
+def _written_ledger(spark, journals) -> DataFrame:
     path = scratch_path(spark, "ledger")
-    ledger.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    ledger = reports.tagged_journals(journals, date_name="posting_date")
+    ledger.write.parquet(path)
+    return spark.read.schema(ledger.schema).parquet(path)
+
+
+def reupload_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries that take files uploaded twice out of the ledger, written as a table."""
+    files, lines = _t(spark, base_dir, "feed_files"), _line_tables(spark, base_dir)
+    path = scratch_path(spark, "repeated_uploads")
+    corrections.repeated_uploads(files, lines).write.parquet(path)
+    repeats = spark.read.schema("file_id bigint").parquet(path)
+    first = files.join(repeats, "file_id", "left_anti")
+    kept = {f: files_plan.build_journal(lines[f], first, f) for f in FEEDS}
+    right = reports.tagged_journals(kept, date_name="posting_date")
+    out = scratch_path(spark, "reupload_corrections")
+    entries = corrections.correction_entries(ledger_union(spark, base_dir), right)
+    entries.write.parquet(out)
+    return spark.read.schema(entries.schema).parquet(out)
+
+
+def posting_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ledger entry's statement lines, with what each adds to its amount."""
+    trail = corrections.card_trail(_card(spark, base_dir))
+    for feed in ("hotel_invoice", "hotel_expense"):
+        trail = trail.unionByName(corrections.hotel_trail(_hotel(spark, base_dir, feed)))
+    return trail
+
+
+def unbooked_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money per invoice that the comma rule can't read and the journals therefore lack."""
+    card = _card(spark, base_dir, columns=("invoice_no", "item_no", "gross_amount", "tax_sc", "net_amount_sc"), check_required=False)
+    hotel = _hotel(spark, base_dir, "hotel_invoice", columns=("invoice_number", "gross_bc", "vat_bc", "net_bc"), check_required=False)
+    return corrections.unbooked_amounts(card).unionByName(corrections.unbooked_amounts(hotel))
 
 
 def trial_balance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -535,6 +574,22 @@ def hotel_expense_files_to_journal(spark: SparkSession, base_dir: str) -> DataFr
     return _files_to_journal(spark, base_dir, feed="hotel_expense")
 
 
+def card_export_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide German card exports booked as a card journal, written as a table."""
+    out = scratch_path(spark, "card_export_journal")
+    log.info("card export journal: %s", files_plan.book_card_exports(spark, _t(spark, base_dir, "feed_text"), out))
+    return spark.read.parquet(f"{out}/journal")
+
+
+def mixed_uploads_to_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All uploads booked to one ledger; each file's header tells its feed, and unknown files are set aside."""
+    out = scratch_path(spark, "mixed_uploads")
+    journals = files_plan.book_uploads(spark, _t(spark, base_dir, "feed_text"), out)
+    if not journals:
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in ledger_stream.LEDGER_TYPES))
+    return _written_ledger(spark, journals)
+
+
 def clean_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """All German exports with English headers and without empty columns."""
     return files_plan.clean_feeds(spark, _t(spark, base_dir, "feed_text"))

@@ -308,8 +308,8 @@ def tagged_journals(journals: dict[str, DataFrame], date_name: str = "invoice_da
                     with_kind: bool = False) -> DataFrame:
     """All journals stacked with a ``feed`` column and one common date column."""
     out = None
-    for feed in FEEDS:
-        j = visible(journals[feed])
+    for feed, journal in journals.items():
+        j = visible(journal)
         if "receipt_date" in j.columns:
             j = j.withColumnRenamed("receipt_date", date_name)
         elif date_name != "invoice_date":

@@ -149,6 +149,25 @@ HOTEL_EXPENSE_COLUMNS = {
     "Bruttobetrag": "gross_amount",
 }
 
+# Wide card export: raw German header -> the card column that it fills.
+CARD_EXPORT_COLUMNS = {
+    "Rechnungsnummer": "invoice_no",
+    "Rechnungsdatum": "invoice_date",
+    "Dokumentennummer": "item_no",
+    "Brutto(AW)": "gross_amount",
+    "Netto(AbrW)": "net_amount_sc",
+    "MwSt(AbrW)": "tax_sc",
+    "MwSt-Satz(%)": "vat_rate",
+    "Leistungsart": "type",
+    "Leistungsbeschreibung2": "service_line2",
+    "Projektnummer": "project_no",
+    "Aktionsnummer": "action_no",
+    "Kostenstelle": "cost_centre",
+    "Karteninhaber-Name": "name",
+    "Reisedatum": "travel_date",
+    "Routing": "routing",
+}
+
 LINE_COLUMNS = {
     "card": CARD_COLUMNS,
     "hotel_invoice": HOTEL_INVOICE_COLUMNS,
@@ -178,6 +197,19 @@ REQUIRED_HEADERS = {
     ],
 }
 
+# Raw headers that the card journal needs of the wide card export.
+CARD_EXPORT_REQUIRED = [
+    "Rechnungsnummer", "Rechnungsdatum", "Dokumentennummer", "Brutto(AW)", "Netto(AbrW)", "MwSt(AbrW)",
+]
+
+# What tells an upload's layout by its header: the first whose names are all listed.
+LAYOUT_SIGNS = {
+    "card": REQUIRED_HEADERS["card"],
+    "card_export": CARD_EXPORT_REQUIRED,
+    "hotel_expense": REQUIRED_HEADERS["hotel_expense"],
+    "hotel_invoice": REQUIRED_HEADERS["hotel_invoice"],
+}
+
 # Header translation map per feed of uploaded files.
 TRANSLATION_MAPS = {
     "hotel_invoice": HOTEL_INVOICE_HEADERS,
