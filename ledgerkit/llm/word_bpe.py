@@ -25,11 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.bpe import _joined_bytes as joined_bytes
 from ledgerkit.llm.words import binaries, joined, slices
 from ledgerkit.session import ship_package
 
 #: Words of more bytes than this are merged one rank at a time.
 LONG_WORD = 1024
+#: Text that is encoded at once.
+SLICE_BYTES = 1 << 21
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: Characters beyond Latin, Greek, Cyrillic, punctuation, currencies, kana, Han and Hangul.
 _RARE = re.compile("[^\0-ԯ -⁯₠-₿　-鿿가-힣]")
@@ -121,19 +124,24 @@ def _first_of_each(hits: np.ndarray, touches: np.ndarray) -> np.ndarray:
 def merge_rounds(vocabulary: Vocabulary, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the symbols of many words; ``words`` is the ascending word number of each. Returns both, merged."""
     done = []
+    rank = np.full(len(symbols), _NO_RANK)  # of each symbol and the next one of its word
+    stale = np.arange(len(symbols))
     while len(symbols):
-        first = np.flatnonzero(np.diff(words, prepend=-1))
-        rank = np.full(len(symbols), _NO_RANK)
-        inner = np.flatnonzero(words[1:] == words[:-1])
+        stale = stale[stale + 1 < len(symbols)]
+        inner = stale[words[stale] == words[stale + 1]]
         rank[inner] = vocabulary.ranks(symbols[inner], symbols[inner + 1])
+        first = np.flatnonzero(np.diff(words, prepend=-1))
         lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(words)))
         open_ = lowest < _NO_RANK
         done.append((symbols[~open_], words[~open_]))
         hits = np.flatnonzero(open_ & (rank == lowest))
         hits = _first_of_each(hits, np.diff(hits, prepend=-2) == 1)
         symbols[hits] = vocabulary.result[rank[hits]]
+        rank[hits] = _NO_RANK
         open_[hits + 1] = False
-        symbols, words = symbols[open_], words[open_]
+        joined_at = (np.cumsum(open_) - 1)[hits]
+        symbols, words, rank = symbols[open_], words[open_], rank[open_]
+        stale = np.concatenate([joined_at, joined_at[joined_at > 0] - 1])
     symbols, words = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*done) if done else ((), ())))
     order = np.argsort(words, kind="stable")
     return symbols[order], words[order]
@@ -261,7 +269,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], SLICE_BYTES):
                 ids = _encode_texts(_vocabulary(table.value), batch["text"][start:stop])
                 yield pa.record_batch([batch["id"][start:stop], ids], ["id", "ids"])
 
@@ -269,15 +277,15 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def _listed(ids: pa.Array, entries: pa.Array) -> Iterator[bytes]:
-    """For each list of ids, their entries with a space between."""
-    for row in ids:
-        values = row.values if row.is_valid else None
-        yield b" ".join(entries.take(values).to_pylist()) if values is not None and len(values) else b""
+def _listed(ids: pa.Array, entries: pa.Array) -> Iterator[memoryview]:
+    """For each list of ids, their entries with a space between; ``entries`` end in one."""
+    return (data[:-1] for data in joined_bytes(ids, entries))
 
 
 def _token_texts(vocabulary: Vocabulary) -> pa.Array:
-    return pa.array([vocabulary.tokens.get(i, "").encode() for i in range(max(vocabulary.tokens) + 1)], pa.large_binary())
+    """Each token's text and a space; ids that the vocabulary leaves out are null."""
+    texts = (vocabulary.tokens.get(i) for i in range(max(vocabulary.tokens) + 1))
+    return pa.array([None if t is None else f"{t} ".encode() for t in texts], pa.large_binary())
 
 
 def decode(tokens: DataFrame, vocabulary: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -288,7 +296,7 @@ def decode(tokens: DataFrame, vocabulary: str, id_col: str = "doc_id", ids_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = _token_texts(_vocabulary(table.value))
         for batch in batches:
-            yield pa.record_batch([batch[0], binaries(list(_listed(batch[1], entries))).cast(pa.string())], ["id", "text"])
+            yield pa.record_batch([batch[0], binaries([bytes(x) for x in _listed(batch[1], entries)]).cast(pa.string())], ["id", "text"])
 
     id_type = tokens.schema[id_col].dataType.simpleString()
     return tokens.select(id_col, ids_col).mapInArrow(run, f"id {id_type}, text string").withColumnRenamed("id", id_col)
@@ -305,7 +313,7 @@ def word_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = _token_texts(_vocabulary(table.value))
-        decimals = pa.array([str(i).encode() for i in range(len(entries))], pa.large_binary())
+        decimals = pa.array([f"{i} ".encode() for i in range(len(entries))], pa.large_binary())
         for batch in batches:
             sha = lambda parts: pa.array([hashlib.sha256(x).hexdigest() for x in parts], pa.string())
             yield pa.record_batch({
