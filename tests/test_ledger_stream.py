@@ -27,7 +27,13 @@ def rows(df):
     return sorted(oracle.rows_of_spark(df), key=repr)
 
 
-def test_batches_in_any_order_equal_the_batch_ledger(spark, small_dir, scratch, monkeypatch):
+@pytest.fixture(scope="module")
+def expected(spark, small_dir):
+    """The batch ledger of the smallest tables."""
+    return rows(jobs.ledger_union(spark, small_dir))
+
+
+def test_batches_in_any_order_equal_the_batch_ledger(spark, small_dir, scratch, monkeypatch, expected):
     monkeypatch.setattr(ledger, "CHUNK_LINES", 40)
     draw = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(100))
     late = F.pmod(F.xxhash64("file_id"), F.lit(3)) == 0
@@ -38,7 +44,6 @@ def test_batches_in_any_order_equal_the_batch_ledger(spark, small_dir, scratch,
     ]
     for i, (lines, files) in enumerate(batches):
         ledger.LedgerBatch(spark, scratch, i).add(arrived(spark, small_dir, lines, files))
-    expected = rows(jobs.ledger_union(spark, small_dir))
     assert rows(ledger.current_ledger(spark, scratch)) == expected
     # A batch that ran before a stop isn't run again, and repeated lines book nothing.
     state = ledger.LedgerBatch(spark, scratch, 2)
@@ -50,7 +55,7 @@ def test_batches_in_any_order_equal_the_batch_ledger(spark, small_dir, scratch,
     assert rows(ledger.current_ledger(spark, scratch)) == expected
 
 
-def test_a_batch_rewrites_only_touched_entries(spark, small_dir, scratch):
+def test_a_batch_rewrites_only_touched_entries(spark, small_dir, scratch, expected):
     files = read_table(spark, small_dir, "feed_files").where("feed = 'card'")
     lines = read_table(spark, small_dir, "card_lines").dropDuplicates(["file_id", "line_no"]).join(files.select("file_id", "upload_seq"), "file_id")
     signal = F.upper("type").isin("FL", "DO")
@@ -68,7 +73,7 @@ def test_a_batch_rewrites_only_touched_entries(spark, small_dir, scratch):
     booked = {(r._seq, r._line) for r in anew["card_details"].collect()}
     assert (held.upload_seq, held.line_no) in booked
     assert booked <= {(held.upload_seq, held.line_no), *[(r.upload_seq, r.line_no) for r in following[:stretch]]}
-    assert rows(ledger.current_ledger(spark, scratch)) == rows(jobs.ledger_union(spark, small_dir))
+    assert rows(ledger.current_ledger(spark, scratch)) == expected
 
 
 def test_header_that_comes_late_books_a_hotel_feed_again(spark, small_dir, scratch):
@@ -88,7 +93,7 @@ def test_header_that_comes_late_books_a_hotel_feed_again(spark, small_dir, scrat
     assert rows(ledger.current_ledger(spark, scratch)) == rows(jobs.ledger_union(spark, tables))
 
 
-def test_stream_resumes_and_checks_headers(spark, small_dir, scratch):
+def test_stream_resumes_and_checks_headers(spark, small_dir, scratch, expected):
     source, state = f"{scratch}/source", f"{scratch}/state"
     read_table(spark, small_dir, "hotel_invoice_lines").write.parquet(f"{source}/hotel_invoice_lines.parquet")
     files = read_table(spark, small_dir, "feed_files")
@@ -98,4 +103,4 @@ def test_stream_resumes_and_checks_headers(spark, small_dir, scratch):
     with pytest.raises(ValueError, match="lack required columns"):
         jobs.journal_stream_incremental(spark, source, state)
     files.where("feed <> 'card'").write.mode("append").parquet(f"{source}/feed_files.parquet")
-    assert rows(jobs.journal_stream_incremental(spark, source, state)) == rows(jobs.ledger_union(spark, small_dir))
+    assert rows(jobs.journal_stream_incremental(spark, source, state)) == expected
