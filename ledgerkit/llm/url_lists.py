@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Tasks that share the captures of one domain. A top-level domain or a large host may hold most of them.
+SHARES = 16
+
 
 def intervals(entries: DataFrame) -> DataFrame:
     """``list``, ``entry``, ``since`` and ``until`` of every time that an entry was active.
@@ -43,9 +46,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``captures`` has ``capture_id``, ``url`` and ``fetched_at``; ids are unique
     and not null. A null URL or time is on no list.
     """
-    keyed = captures.select("capture_id", "fetched_at", F.explode(url_keys(F.col("url"))).alias("entry"))
-    spans = intervals(entries)
-    active = (keyed["entry"] == spans["entry"]) & (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
+    share = F.pmod(F.xxhash64("capture_id"), F.lit(SHARES)).alias("share")
+    keyed = captures.select("capture_id", "fetched_at", share, F.explode(url_keys(F.col("url"))).alias("entry"))
+    spans = intervals(entries).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    active = (keyed["entry"] == spans["entry"]) & (keyed["share"] == spans["share"]) & (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
     named = keyed.join(spans, active).groupBy("capture_id").agg(F.array_sort(F.collect_set("list")).alias("lists"))
     out = captures.select("capture_id", "url", "fetched_at").join(named, "capture_id", "left")
     none = F.array().cast("array<string>")
