@@ -21,9 +21,10 @@ from .plans import audits
 from .plans import card as card_plan
 from .plans import corrections
 from .plans import files as files_plan
+from .plans import history
 from .plans import hotel as hotel_plan
 from .plans import lines as lines_plan
-from .plans import reports
+from .plans import release, reports
 from .session import scratch_path
 from .sinks.delivery import deliver
 from .sinks.tables import publish_version, read_published, write_journal
@@ -459,6 +460,30 @@ def reupload_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(entries.schema).parquet(out)
 
 
+def ledger_daily_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries to add to and reverse in the general ledger after each upload day, written with one partition a day."""
+    changes = history.daily_changes(_line_tables(spark, base_dir), _t(spark, base_dir, "feed_files"))
+    path = scratch_path(spark, "ledger_daily_changes")
+    changes.write.partitionBy("upload_day").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
+def ledger_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ledger entry with the reasons that hold it back; none for entries that can be posted.
+
+    Card dates and accounts that would stop the journal count as missing. The
+    entries are written as two tables: ``held=false``, the ledger to load, and
+    ``held=true``, the quarantine.
+    """
+    entries = {f: release.card_entries(_card(spark, base_dir)) if f == "card" else release.hotel_entries(_hotel(spark, base_dir, f))
+               for f in FEEDS}
+    ledger = reports.tagged_journals({f: release.with_holds(e) for f, e in entries.items()}, date_name="posting_date")
+    ledger = ledger.select(*[c for c in ledger.columns if c not in ("invoice_number", "holds")], "invoice_number", "holds")
+    path = scratch_path(spark, "ledger_release")
+    ledger.withColumn("held", F.size("holds") > 0).write.partitionBy("held").parquet(path)
+    return spark.read.schema(ledger.schema).parquet(path).select(*ledger.columns)
+
+
 def posting_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ledger entry's statement lines, with what each adds to its amount."""
     trail = corrections.card_trail(_card(spark, base_dir))

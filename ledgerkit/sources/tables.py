@@ -44,7 +44,8 @@ class FeedLines:
     scope columns and the requested cell columns. ``present`` is the set of
     raw header names listed by at least one file of the feed. With a scope
     (for example one upload day per batch), presence is decided per scope
-    value and carried as boolean ``_has_*`` columns named in ``flags``.
+    value and carried as boolean ``_has_*`` columns named in ``flags``;
+    without ``flags`` it is that of the whole feed.
     """
 
     feed: str
@@ -58,12 +59,12 @@ class FeedLines:
 
     @property
     def flag_columns(self) -> list[str]:
-        """Names of the per-scope presence columns (empty without a scope)."""
-        return [flag_column(h, self.flags) for h in self.flags] if self.scope else []
+        """Names of the per-scope presence columns."""
+        return [flag_column(h, self.flags) for h in self.flags]
 
     def flag(self, raw_header: str | tuple[str, ...]) -> Column:
         """Whether some file in scope lists ``raw_header`` (of a tuple: all of them), as a column."""
-        if not self.scope:
+        if not self.flags:
             return F.lit(raw_header in self.present)
         if raw_header not in self.flags:
             raise KeyError(f"no presence flag for {raw_header!r}")
