@@ -6,8 +6,9 @@ counts (one row per partition) gives each partition its starting offset.
 The numbered frame is checkpointed first, so the partition a row landed in
 cannot change between the two passes that read it.
 
-``head``, ``tail`` and ``slice_rows`` need only a few rows and use Spark's
-distributed top-k instead of numbering everything.
+``head``, ``tail`` and slices near the start need only a few rows and use
+Spark's distributed top-k instead of numbering everything. Slices further on
+count the rows of each range and sort only the ranges that they overlap.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from .prefix import prior_chunks
 
+#: Slices that end within so many rows are taken by top-k, whose result one task holds.
+TOP_ROWS = 10_000
+
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                    partitions: int | None = None) -> DataFrame:
@@ -78,14 +82,35 @@ def head(df: DataFrame, order: Sequence[Column], n: int, name: str = "position")
 
 
 def slice_rows(df: DataFrame, order: Sequence[Column], start: int, stop: int,
-               name: str = "position") -> DataFrame:
-    """Rows whose zero-based index in ``order`` is in ``[start, stop)``."""
+               name: str = "position", top_rows: int = TOP_ROWS) -> DataFrame:
+    """Rows whose zero-based index in ``order`` (which must be total) is in ``[start, stop)``."""
+    if stop > top_rows:
+        return _seek(df, order, start, stop, name)
     top = df.orderBy(*order).limit(stop)
     w = Window.orderBy(*order)
     numbered = top.withColumn(name, F.row_number().over(w).cast("bigint"))
     return numbered.where(F.col(name) > start)
 
 
+def _seek(df: DataFrame, order: Sequence[Column], start: int, stop: int, name: str) -> DataFrame:
+    """As :func:`slice_rows`, sorting only ranges of rows that hold a part of the slice."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before, offsets = 0, {}
+    for row in ranged.groupBy("_range").count().orderBy("_range").collect():  # one row per partition
+        if before < stop and before + row["count"] > start:
+            offsets[row["_range"]] = before
+        before += row["count"]
+    if not offsets:
+        return ranged.limit(0).withColumn(name, F.lit(0).cast("bigint")).drop("_range")
+    offset = F.element_at(F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair]), F.col("_range"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.where(F.col("_range").isin(*offsets)).withColumn(name, (offset + inside).cast("bigint"))
+    return numbered.where((F.col(name) > start) & (F.col(name) <= stop)).drop("_range")
+
+
 def tail(df: DataFrame, order: Sequence[Column], n: int, name: str = "position") -> DataFrame:
     """Last ``n`` rows in ``order``, with their positions in the whole frame."""
     total = df.count()

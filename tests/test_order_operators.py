@@ -157,3 +157,12 @@ def test_upload_order_anomalies_across_blocks(spark):
             latest = at if latest is None else max(latest, at)
     got = {r.file_id: r.lag_seconds for r in upload_order_anomalies(files).collect()}
     assert expected and got == expected
+
+
+@pytest.mark.parametrize("start,stop", [(0, 3), (180, 260), (495, 900), (700, 800), (5, 5)])
+def test_slices_far_from_the_start(spark, start, stop):
+    df = spark.range(500).select(F.when(F.col("id") > 2, F.pmod(F.xxhash64("id"), F.lit(40))).alias("a"), "id")
+    order = [F.col("a"), F.col("id")]
+    rows = sorted(df.collect(), key=lambda r: (r.a is not None, r.a or 0, r.id))
+    got = slice_rows(df, order, start, stop, top_rows=0).orderBy("position").collect()
+    assert [(r.position, r.id) for r in got] == [(i + 1, r.id) for i, r in enumerate(rows)][start:stop]

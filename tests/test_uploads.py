@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerkit.sinks.workbook import export_workbooks, read_workbook_rows
+from ledgerkit.sources import uploads
 from ledgerkit.sources.uploads import header_frame, record_frame
 from ledgerkit import jobs
 from ledgerkit.plans.files import clean_feed
@@ -106,3 +109,15 @@ def test_workbook_round_trip(spark, scratch):
         back += cells[1:]
     assert back == [[str(i), f"text {i} & <€>", dt.date(2024, 1, 1 + i % 28).isoformat()] for i in range(25)]
     assert not [f for f in os.listdir(folder) if f.startswith("_staging")]
+
+
+def test_headers_leave_the_rest_of_the_file(spark):
+    """Made-up files: only the header record is read unless its quotes are odd."""
+    contents = [b'a;"b;\r\n""c""";\xa4\r\n1;2;3\r\n', b"\r\n\na;b\n1;2", b"a;b", b"", b'a"x;"b\nc";d\n1;2;3\n', b"\n", b'"a;b\n1;2\n',
+                b";".join([b"name"] * 20000) + b"\n1\n", b'"' + b'""' * 30000 + b'";b\n1;2\n']
+    df = spark.createDataFrame([(i, "card", "f", i, bytearray(c)) for i, c in enumerate(contents)],
+                               "file_id long, feed string, file_name string, upload_seq long, content binary")
+    got = {r.file_id: r.header for r in uploads.header_frame(df).collect()}
+    assert got == {i: uploads.parse_header(c) for i, c in enumerate(contents)}
+    heads = [bytes(r[0]) for r in df.orderBy("file_id").select(uploads.first_record(F.col("content"))).collect()]
+    assert heads[0] == contents[0][: -len(b"\n1;2;3\r\n")] and heads[4] == contents[4] and heads[8] == contents[8][: -len(b"1;2\n")]
