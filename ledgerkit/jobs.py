@@ -464,7 +464,8 @@ def ledger_daily_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries to add to and reverse in the general ledger after each upload day, written with one partition a day."""
     changes = history.daily_changes(_line_tables(spark, base_dir), _t(spark, base_dir, "feed_files"))
     path = scratch_path(spark, "ledger_daily_changes")
-    changes.write.partitionBy("upload_day").parquet(path)
+    # Days are gathered into few files each; a day with very many changes is split again.
+    changes.hint("rebalance", "upload_day").write.partitionBy("upload_day").parquet(path)
     return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
