@@ -8,7 +8,6 @@ earlier delivery as it was.
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import uuid
 from collections.abc import Iterator, Mapping
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 from ..functions.coding import PAYABLE_POSTING, TAX_ACCOUNT
 from ..functions.numbers import TOTAL_TYPE
 from ..operators.legs import JOURNAL_HEADINGS, ORDER_COLUMNS
-from ..session import scratch_path, ship_package
+from ..session import ship_package
 from .tables import current_version, write_pointer
-from .workbook import SHEET_ROW_LIMIT, export_workbooks, list_workbooks, sheet_name, workbook_cells
+from .workbook import SHEET_ROW_LIMIT, cell_xml, export_workbooks, list_workbooks, raw_rows, sheet_name, stored, workbook_cells
 
 COUNTS = ("payable_entries", "tax_entries", "detail_entries", "total_entries", "dated_entries")
 
@@ -34,11 +33,7 @@ def deliver(journals: Mapping[str, DataFrame], sheets: Mapping[str, str], folder
     Returns :func:`delivered` of the new delivery.
     """
     spark = next(iter(journals.values())).sparkSession
-    booked = {}
-    for name, journal in journals.items():
-        path = scratch_path(spark, f"{name}-delivery")
-        journal.write.parquet(path)
-        booked[name] = spark.read.schema(journal.schema).parquet(path)
+    booked = {name: stored(journal, f"{name}-delivery") for name, journal in journals.items()}
     version = f"delivery-{uuid.uuid4().hex}"
     for name, journal in booked.items():
         export_workbooks(journal, f"{folder.rstrip('/')}/{version}", sheets[name], [F.col(c) for c in ORDER_COLUMNS],
@@ -50,23 +45,26 @@ def deliver(journals: Mapping[str, DataFrame], sheets: Mapping[str, str], folder
 def delivered(spark: SparkSession, folder: str) -> DataFrame:
     """One row per journal: what the workbooks of the current delivery hold, read from them."""
     ship_package(spark)
+    payable_cell, tax_cell = (cell_xml(v).encode()[2:] for v in (PAYABLE_POSTING, TAX_ACCOUNT))
     codes = [JOURNAL_HEADINGS[c] for c in ("account_code", "posting_type", "amount")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for feed, content in zip(batch["feed"].to_pylist(), batch["content"]):
                 content = content.as_py()
-                rows = workbook_cells(content)
-                headings = next(rows)
+                headings = next(workbook_cells(content))
+                rows = raw_rows(content)
+                next(rows)
                 account, posting, amount = map(headings.index, codes)
                 date = next(i for i, h in enumerate(headings) if h.endswith("Date"))
                 counts, total = dict.fromkeys(COUNTS, 0), decimal.Decimal(0)
                 for row in rows:
-                    kind = "payable" if row[posting] == PAYABLE_POSTING else "tax" if row[account] == TAX_ACCOUNT else "detail"
-                    counts[f"{kind}_entries"] += 1
+                    kind = "payable_entries" if row[posting] == payable_cell else "tax_entries" if row[account] == tax_cell else "detail_entries"
+                    counts[kind] += 1
                     counts["total_entries"] += 1
-                    counts["dated_entries"] += isinstance(row[date], dt.date)
-                    total += row[amount] or 0
+                    counts["dated_entries"] += row[date].startswith(b' s="1"')
+                    if row[amount] != b"/>":
+                        total += decimal.Decimal(row[amount][len("><v>"):-len("</v></c>")].decode())
                 yield pa.record_batch(
                     [pa.array([feed]), pa.array([sheet_name(content)]), pa.array([headings], pa.list_(pa.string())),
                      *[pa.array([counts[c]], pa.int64()) for c in COUNTS], pa.array([total], pa.decimal128(28, 4))],
