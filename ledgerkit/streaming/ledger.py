@@ -31,11 +31,13 @@ from ..operators.legs import JOURNAL_TYPES
 from ..operators.prefix import prior_chunks
 from ..plans import card, hotel
 from ..sinks.tables import read_pointer, write_pointer
-from ..sources.headers import LINE_COLUMNS, LINE_TABLES
+from ..sources.headers import LINE_TABLES
 from ..sources.tables import CHUNK_LINES, FeedLines, feed_layouts, listed_headers, require_headers
 from .journals import FILES_SCHEMA, lines_schema
 
 INVOICE_KEYS = {"card": "invoice_no", "hotel_invoice": "invoice_number", "hotel_expense": "invoice_number"}
+#: Cells that entries are booked from; lines are moved and stored without the others.
+BOOKED_CELLS = {"card": card.JOURNAL_CELLS, "hotel_invoice": hotel.INVOICE_CELLS, "hotel_expense": hotel.EXPENSE_CELLS}
 CHUNK = ["file_id", "_chunk"]
 #: Headers that change how other lines of a hotel feed are booked.
 BOOKING_HEADERS = {raw for *_, raw in hotel.DESCRIPTION_PARTS} | {both for *_, both in hotel.FALLBACK_PAIRS}
@@ -90,22 +92,19 @@ class LedgerBatch:
         """Book one batch of arrivals (see :func:`arrivals`) and commit it."""
         if self.batch_id <= self.known["batch"]:
             return
-        arrived = arrived.persist()
-        try:
-            kinds = {r["_kind"] for r in arrived.groupBy("_kind").count().collect()}
-            files = self.read("files")
-            new_files = None
-            if "file" in kinds:
-                new_files = arrived.where(F.col("_kind") == "file").select(*FILES_SCHEMA.names).dropDuplicates(["file_id"])
-                if files is not None:
-                    new_files = new_files.join(files, "file_id", "left_anti")
-                new_files = self.write("files", new_files)
-            for feed in LINE_TABLES:
-                lines = arrived.where(F.col("_kind") == feed).select(*lines_schema(feed).names) if feed in kinds else None
-                self._add_feed(feed, lines, new_files, _stacked(files, new_files))
-            self.commit()
-        finally:
-            arrived.unpersist()
+        # Each part of the batch reads only its own table and columns, so keeping the batch would cost more than it saves.
+        kinds = {r["_kind"] for r in arrived.select("_kind").distinct().collect()}
+        files = self.read("files")
+        new_files = None
+        if "file" in kinds:
+            new_files = arrived.where(F.col("_kind") == "file").select(*FILES_SCHEMA.names).dropDuplicates(["file_id"])
+            if files is not None:
+                new_files = new_files.join(files, "file_id", "left_anti")
+            new_files = self.write("files", new_files)
+        for feed in LINE_TABLES:
+            lines = arrived.where(F.col("_kind") == feed).select("file_id", "line_no", *BOOKED_CELLS[feed]) if feed in kinds else None
+            self._add_feed(feed, lines, new_files, _stacked(files, new_files))
+        self.commit()
 
     def _add_feed(self, feed: str, arrived: DataFrame | None, new_files: DataFrame | None, files: DataFrame | None) -> None:
         before = self.headers(feed)
@@ -115,6 +114,8 @@ class LedgerBatch:
             listed = before | listed_headers(feed_layouts(new_files, feed), pairs)
             self.known["headers"][feed] = sorted(listed, key=str)
         known = self.read(f"{feed}_lines")
+        if known is not None:
+            known = known.select("file_id", "line_no", "upload_seq", "_chunk", "batch", *BOOKED_CELLS[feed])
         new = self._accepted(feed, arrived, new_files, files, known)
         rebuild = feed != "card" and known is not None and bool((listed - before) & BOOKING_HEADERS)
         if rebuild:
@@ -122,7 +123,7 @@ class LedgerBatch:
             new = _stacked(known, new)
         if new is None:
             return
-        cells = [null_if_token(F.col(c)).alias(c) for c in LINE_COLUMNS[feed].values()]
+        cells = [null_if_token(F.col(c)).alias(c) for c in BOOKED_CELLS[feed]]
         clean = lambda lines: lines.select("file_id", "line_no", "upload_seq", "_chunk", *cells)
         loaded = FeedLines(feed, clean(new), listed, ())
         fresh = known is None or rebuild
@@ -139,7 +140,7 @@ class LedgerBatch:
         """New lines with a registered file, each once. Lines without one wait for it."""
         waiting = self.read(f"{feed}_waiting") if new_files is not None else None
         if waiting is not None:
-            waiting = waiting.drop("batch").join(new_files.select("file_id"), "file_id", "left_semi")
+            waiting = waiting.select("file_id", "line_no", *BOOKED_CELLS[feed]).join(new_files.select("file_id"), "file_id", "left_semi")
         if arrived is not None:
             orphans = arrived if files is None else arrived.join(files.select("file_id"), "file_id", "left_anti")
             self.write(f"{feed}_waiting", orphans)
@@ -147,7 +148,8 @@ class LedgerBatch:
         if lines is None or files is None:
             return None
         register = files.where(F.col("feed") == feed).select("file_id", "upload_seq")
-        lines = lines.distinct().join(register, "file_id").withColumn("_chunk", F.expr(f"line_no div {CHUNK_LINES}"))
+        # Copies meet before they are compared: few lines have one, so looking for them before the shuffle only takes memory.
+        lines = lines.withColumn("_chunk", F.expr(f"line_no div {CHUNK_LINES}")).repartition(*CHUNK).distinct().join(register, "file_id")
         if known is not None:
             # Copies of a line belong to the same file, so only that stretch of uploads is looked at.
             span = lines.agg(F.min("upload_seq"), F.max("upload_seq")).first()
