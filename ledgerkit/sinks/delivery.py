@@ -20,8 +20,8 @@ from ..functions.coding import PAYABLE_POSTING, TAX_ACCOUNT
 from ..functions.numbers import TOTAL_TYPE
 from ..operators.legs import JOURNAL_HEADINGS, ORDER_COLUMNS
 from ..session import ship_package
-from .tables import current_version, write_pointer
-from .workbook import SHEET_ROW_LIMIT, cell_xml, export_workbooks, list_workbooks, raw_rows, sheet_name, stored, workbook_cells
+from .tables import current_version, stored, write_pointer
+from .workbook import SHEET_ROW_LIMIT, cell_xml, export_workbooks, list_workbooks, raw_rows, sheet_name, workbook_cells
 
 COUNTS = ("payable_entries", "tax_entries", "detail_entries", "total_entries", "dated_entries")
 

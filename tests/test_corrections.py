@@ -58,3 +58,14 @@ def test_bag_changes(spark):
     table = lambda rows: spark.createDataFrame(rows, "k string, v int")
     got = bag_changes(table([("a", 1)] * 3 + [(None, None)]), table([("a", 1), ("b", 2), ("b", 2), (None, None)]))
     assert Counter(map(tuple, got.collect())) == {("a", 1, True): 2, ("b", 2, False): 2}
+
+
+def test_only_affected_entries_are_booked_but_every_card_cell_is_checked(spark, small_dir, scratch):
+    files, lines = read_table(spark, small_dir, "feed_files"), jobs._line_tables(spark, small_dir)
+    none = spark.createDataFrame([], "file_id bigint")
+    for journals in jobs.corrections.affected_entries(files, lines, none):
+        assert all(journal.isEmpty() for journal in journals.values())
+    # An account that can't be read, made up for the test.
+    lines["card"] = lines["card"].withColumn("action_no", F.when(F.col("line_no") == 2, "4x").otherwise(F.col("action_no")))
+    with pytest.raises(Exception, match="account code"):
+        jobs.corrections.affected_entries(files, lines, none)
