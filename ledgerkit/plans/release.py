@@ -33,12 +33,13 @@ def card_entries(feed: FeedLines) -> DataFrame:
     """The card journal with unreadable dates and accounts read as missing."""
     date, account = F.col("invoice_date"), F.col("action_no")
     bad_date, bad_account = invalid_day_month_year(date), account.isNotNull() & parse_whole_number(account).isNull()
-    lines = card.with_activity(feed.lines).withColumns({
+    cells = {
         INVOICE: F.col("invoice_no"),
         FAULTS: _faults("comma", ("gross_amount", "tax_sc", "net_amount_sc"), account=bad_account, date=bad_date),
-        "invoice_date": F.when(~bad_date, date), "action_no": F.when(~bad_account, account)})
-    headers = card.card_header_legs(replace(feed, lines=lines, scope=(INVOICE,)))
-    return headers.unionByName(card.card_details(replace(feed, lines=lines, scope=(INVOICE, FAULTS))), allowMissingColumns=True)
+        "invoice_date": F.when(~bad_date, date), "action_no": F.when(~bad_account, account)}
+    headers = card.card_header_legs(replace(feed, lines=feed.lines.withColumns(cells), scope=(INVOICE,)))
+    details = card.card_details(replace(feed, lines=card.with_activity(feed.lines).withColumns(cells), scope=(INVOICE, FAULTS)))
+    return headers.unionByName(details, allowMissingColumns=True)
 
 
 def hotel_entries(feed: FeedLines) -> DataFrame:

@@ -80,3 +80,12 @@ def test_bad_cells_hold_back_their_invoices_only(spark, small_dir, scratch):
         if not row.holds:
             sums[row.feed, row.invoice_number] += row.amount or Decimal(0)
     assert sums and not any(sums.values())
+
+
+def test_release_reads_stored_entries(spark, small_dir, monkeypatch):
+    """An invoice's reasons come from all its entries, which are booked once for that."""
+    seen = []
+    with_holds = jobs.release.with_holds
+    monkeypatch.setattr(jobs.release, "with_holds", lambda entries: seen.append(entries.inputFiles()) or with_holds(entries))
+    jobs.ledger_release(spark, small_dir)
+    assert len(seen) == 3 and all("-entries-" in file for files in seen for file in files)
