@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from ledgerkit import jobs
+from ledgerkit.operators.bags import changes_over_time
 from ledgerkit.plans.review_sql import LEDGER_UNION_SQL
 from ledgerkit.sources.tables import read_table
 
@@ -60,3 +61,10 @@ def test_files_in_any_order_and_late_headers(spark, small_dir, scratch):
         lines.write.parquet(f"{scratch}/{feed}_lines.parquet")
     wanted = assert_changes(spark, scratch)
     assert {feed for _, change, feed, *_ in wanted if change == "reverse"} == set(jobs.FEEDS)
+
+
+def test_changes_come_in_ranges_of_time(spark):
+    rows = spark.range(2000).selectExpr("id", "cast(id % 50 as int) as since", "cast(null as int) as until")
+    found = changes_over_time(rows, "since", "until", at="day").withColumn("part", F.spark_partition_id())
+    spans = found.groupBy("part").agg(F.min("day").alias("a"), F.max("day").alias("b")).orderBy("a", "b").collect()
+    assert found.count() == 2000 and all(x.b <= y.a for x, y in zip(spans, spans[1:]))
