@@ -104,3 +104,9 @@ def test_stream_resumes_and_checks_headers(spark, small_dir, scratch, expected):
         jobs.journal_stream_incremental(spark, source, state)
     files.where("feed <> 'card'").write.mode("append").parquet(f"{source}/feed_files.parquet")
     assert rows(jobs.journal_stream_incremental(spark, source, state)) == expected
+
+
+def test_only_booked_cells_are_stored(spark, small_dir, scratch):
+    ledger.LedgerBatch(spark, scratch, 0).add(arrived(spark, small_dir, F.col("line_no") < 3, F.lit(True)))
+    stored = ledger.LedgerBatch(spark, scratch).read("card_lines")
+    assert {"routing", "action_no"} < set(stored.columns) and not {"merchant", "place"} & set(stored.columns)
